@@ -91,7 +91,14 @@ def exact_quantiles_long(
     v_lo = F.element_at("bracket", (i_lo + 1).cast("int"))
     v_hi = F.element_at("bracket", (i_hi + 1).cast("int"))
     frac = F.col("pos") - F.col("k_lo")
-    value = v_lo + (v_hi - v_lo) * frac
+    diff = v_hi - v_lo
+    # Linear interpolation written the way NumPy does it, exact at the ends and the midpoint.
+    value = (
+        F.when(frac == 0, v_lo)
+        .when(frac == 0.5, (v_lo + v_hi) / 2)
+        .when(frac < 0.5, v_lo + diff * frac)
+        .otherwise(v_hi - diff * (1 - frac))
+    )
     result = agg.select(*keys, "n", "prob_index", "prob", F.when(ok, value).alias("value"), ok.alias("ok"))
     # Exact fallback for groups whose bracket missed; empty at runtime in the normal case,
     # where adaptive execution drops the extra branch.
