@@ -140,3 +140,90 @@ def anomaly_overlap(df: DataFrame, anomalies: DataFrame, target: str, value_col:
         F.lit(target).alias("target"), F.col("n_rows").cast("long").alias("n_rows"),
         F.round("anomaly_mean", 4).alias("anomaly_mean"), F.round("overall_mean", 4).alias("overall_mean"),
     )
+
+
+def average_ranks(values: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """(keys..., v, rank): the average rank (1 = smallest, ties share the mean) of each distinct
+    ``v`` within its key group.
+
+    Distinct values with their counts are range-partitioned and written to the checkpoint
+    folder (so the ranges stay fixed if a task is re-run); each range computes running
+    counts locally, and a small table of per-range totals supplies the offsets. No group's
+    values are ever gathered into one task.
+    """
+    counts = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("cnt"))
+    return _ranks_from_counts(counts, keys, partitions)
+
+
+def spearman_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> DataFrame:
+    """Spearman rho of every unordered pair on the pair's complete rows, with average ranks for ties."""
+    cols = list(columns)
+    pairs = _pairs(cols)
+    items = [
+        F.struct(F.lit(p).alias("pair"), q(cols[i]).cast("double").alias("a"), q(cols[j]).cast("double").alias("b"))
+        for p, (i, j) in enumerate(pairs)
+    ]
+    rows = df.select(F.explode(F.array(*items)).alias("s")).select("s.*").where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()
+    )
+    grid = rows.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("w"))
+    sides = grid.select("pair", F.lit(0).alias("side"), F.col("a").alias("v"), "w").unionByName(
+        grid.select("pair", F.lit(1).alias("side"), F.col("b").alias("v"), "w")
+    )
+    # Each side is ranked over the pair's complete rows; w carries the row multiplicity.
+    ranks = average_ranks_weighted(sides, ["pair", "side"])
+    ra = ranks.where("side = 0").select("pair", F.col("v").alias("a"), F.col("rank").alias("ra"))
+    rb = ranks.where("side = 1").select("pair", F.col("v").alias("b"), F.col("rank").alias("rb"))
+    joined = grid.join(ra, ["pair", "a"]).join(rb, ["pair", "b"])
+    w = F.col("w").cast("double")
+    s = joined.groupBy("pair").agg(
+        F.sum(w).alias("n"), F.sum(w * F.col("ra")).alias("sx"), F.sum(w * F.col("rb")).alias("sy"),
+        F.sum(w * F.col("ra") * F.col("ra")).alias("sxx"), F.sum(w * F.col("rb") * F.col("rb")).alias("syy"),
+        F.sum(w * F.col("ra") * F.col("rb")).alias("sxy"),
+    )
+    cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
+    vx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
+    eps = 1e-9
+    r = F.when((F.col("n") >= 2) & (vx > eps * F.col("n") * F.col("sxx")) & (vy > eps * F.col("n") * F.col("syy")),
+               cov / F.sqrt(vx * vy))
+    r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
+    meta = df.sparkSession.createDataFrame(
+        [(p, cols[i], cols[j], i, j) for p, (i, j) in enumerate(pairs)],
+        "pair int, column_a string, column_b string, a_ord int, b_ord int",
+    )
+    return F.broadcast(meta).join(s.select("pair", F.round(r, digits).alias("correlation")), "pair", "left").drop("pair")
+
+
+def average_ranks_weighted(values: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """As :func:`average_ranks`, where each input row carries a multiplicity in ``w``."""
+    expanded = values.groupBy(*keys, "v").agg(F.sum("w").alias("w"))
+    return _ranks_from_counts(expanded.withColumnRenamed("w", "cnt"), keys, partitions)
+
+
+def _ranks_from_counts(counts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    from tablescope.session import shared_dir
+
+    spark = counts.sparkSession
+    shared_dir(spark)
+    keys = list(keys)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(n_parts, *keys, "v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    w_local = Window.partitionBy("_part", *keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_cum", F.sum("cnt").over(w_local))
+    totals = ranged.groupBy("_part", *keys).agg(F.sum("cnt").alias("_tot"))
+    w_off = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = totals.withColumn("_off", F.sum("_tot").over(w_off) - F.col("_tot")).drop("_tot")
+    ranked = local.join(F.broadcast(offsets), ["_part", *keys])
+    rank = F.col("_off") + F.col("_cum") - (F.col("cnt") - 1) / 2.0
+    return ranked.select(*keys, "v", rank.alias("rank"))
+
+
+def spearman_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Spearman matrix over measures with at least 2 distinct values; every ordered pair, 4 dp."""
+    cols = non_constant(df, list(columns) if columns is not None else numeric_columns(df))
+    if len(cols) < 2:
+        return df.sparkSession.createDataFrame([], "column_a string, column_b string, a_ord int, b_ord int, correlation double")
+    pairs = spearman_long(df, cols)
+    diag = pearson_long(df, cols).where("a_ord = b_ord").drop("n")
+    return mirror(pairs.unionByName(diag))
