@@ -87,3 +87,37 @@ def store_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health score of the order rows of each store code, worst first."""
     out = QL.grouped_health(orders(spark, data_dir), "store_code")
     return out.select("rank", "store_code", "total_rows", "missing_pct", "duplicate_pct", "constant_columns", "health_score")
+
+
+_ORDER_COLUMNS = ("order_id", "order_date", "loaded_at", "customer_id", "customer_email", "region", "store_code",
+                  "product_category", "sales_channel", "unit_price", "quantity", "discount_pct", "revenue", "list_price",
+                  "customer_satisfaction", "is_gift", "phone", "comment", "row_uuid", "feed")
+_DOUBLES = ("unit_price", "revenue", "customer_satisfaction")
+_STRINGS = ("order_id", "order_date", "customer_id", "customer_email", "region", "store_code", "product_category",
+            "sales_channel", "list_price", "is_gift", "phone", "comment", "row_uuid", "feed")
+
+
+def _health_sql(with_high_cardinality: bool) -> str:
+    cols = ", ".join(_NAN.format(c=c) + f" AS {c}" if c in _DOUBLES else c for c in _ORDER_COLUMNS)
+    nulls = " + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in _ORDER_COLUMNS)
+    consts = " + ".join(f"CASE WHEN count(DISTINCT {c}) <= 1 THEN 1 ELSE 0 END" for c in _ORDER_COLUMNS)
+    hc = " + ".join(f"CASE WHEN count(*) > 20 AND count(DISTINCT {c}) > 0.9 * count(*) THEN 1 ELSE 0 END" for c in _STRINGS)
+    high = f", CAST({hc} AS INTEGER) AS high_cardinality_columns" if with_high_cardinality else ""
+    high_out = ", high_cardinality_columns" if with_high_cardinality else ""
+    return f"""
+WITH t AS (SELECT {cols} FROM shop_orders),
+d AS (SELECT count(*) AS c FROM t GROUP BY ALL_COLS),
+f AS (SELECT CAST(count(*) AS BIGINT) AS total_rows, 20 AS total_columns, CAST(sum({nulls}) AS BIGINT) AS total_missing_cells,
+        CAST({consts} AS INTEGER) AS constant_columns{high} FROM t),
+g AS (SELECT f.*, round(100.0 * total_missing_cells / (total_rows * 20), 2) AS missing_pct,
+        CAST(total_rows - (SELECT count(*) FROM d) AS BIGINT) AS duplicate_rows FROM f),
+h AS (SELECT *, round(100.0 * duplicate_rows / total_rows, 2) AS duplicate_pct FROM g)
+SELECT total_rows, total_columns, total_missing_cells, missing_pct, duplicate_rows, duplicate_pct, constant_columns{high_out},
+  round(greatest(100 - least(0.8 * missing_pct, 40) - least(duplicate_pct, 20) - least(20.0 * constant_columns / total_columns, 15), 0), 1)
+    AS health_score
+FROM h
+""".replace("ALL_COLS", ", ".join(_ORDER_COLUMNS))
+
+
+HEALTH_SCORE_SQL = _health_sql(True)
+QUALITY_MONITOR_SQL = _health_sql(False)
