@@ -15,35 +15,40 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.patterns import strip
 
-# (regex, group numbers for year, month, day, hour, minute, second) in trial order.
-DATE_FORMATS = (
-    (r"^(\d{4})-(\d{2})-(\d{2})$", (1, 2, 3, None, None, None)),
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$", (1, 2, 3, 4, 5, 6)),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", (3, 1, 2, None, None, None)),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", (3, 2, 1, None, None, None)),
-    (r"^(\d{2})\.(\d{2})\.(\d{4})$", (3, 1, 2, None, None, None)),
-    (r"^(\d{2})\.(\d{2})\.(\d{4})$", (3, 2, 1, None, None, None)),
-)
-
-
-def _part(s: Column, pattern: str, group: int | None) -> Column:
-    if group is None:
-        return F.lit(0)
-    return F.regexp_extract(s, pattern, group).try_cast("int")
+# Accepted layouts, written with 9 for a digit.
+DATE_LAYOUTS = ("9999-99-99", "9999-99-99 99:99:99", "9999-99-99T99:99:99Z", "99/99/9999", "99.99.9999")
+_YEAR_FIRST = DATE_LAYOUTS[:3]
+_WITH_TIME = DATE_LAYOUTS[1:3]
+_YEAR_LAST = DATE_LAYOUTS[3:]
 
 
 def parse_date_text(col: Column) -> Column:
-    """Parse date text into ``timestamp_ntz``; values that fit no format give null."""
+    """Parse date text into ``timestamp_ntz``; values that fit no format give null.
+
+    The layout is read from the value's shape (every digit translated to 9) and, as the
+    shape fixes where the numbers stand, the numbers are read by position. No regular
+    expression runs per row, and the expression stays small enough for generated code to
+    be compiled. Impossible dates are rejected by ``try_make_timestamp_ntz``. For the
+    day/month layouts the month-first reading is tried before the day-first one.
+    """
     s = strip(col.cast("string"))
-    tries = []
-    for pattern, (y, mo, d, h, mi, sec) in DATE_FORMATS:
-        built = F.try_make_timestamp_ntz(
-            _part(s, pattern, y), _part(s, pattern, mo), _part(s, pattern, d),
-            _part(s, pattern, h), _part(s, pattern, mi), _part(s, pattern, sec).cast("decimal(16,6)"),
-        )
-        tries.append(F.when(s.rlike(pattern), built))
-    return F.coalesce(*tries)
+    shape = F.translate(s, "0123456789", "9999999999")
+    year_first = shape.isin(*_YEAR_FIRST)
+    year_last = shape.isin(*_YEAR_LAST)
+    timed = shape.isin(*_WITH_TIME)
+
+    def at(pos: int, width: int) -> Column:
+        return F.substring(s, pos, width).try_cast("int")
+
+    year = F.when(year_first, at(1, 4)).when(year_last, at(7, 4))
+    first = F.when(year_first, at(6, 2)).when(year_last, at(1, 2))
+    second = F.when(year_first, at(9, 2)).when(year_last, at(4, 2))
+    hour = F.when(timed, at(12, 2)).otherwise(F.lit(0))
+    minute = F.when(timed, at(15, 2)).otherwise(F.lit(0))
+    sec = F.when(timed, at(18, 2)).otherwise(F.lit(0)).cast("decimal(16,6)")
+    month_first = F.try_make_timestamp_ntz(year, first, second, hour, minute, sec)
+    day_first = F.when(year_last, F.try_make_timestamp_ntz(year, second, first, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)")))
+    return F.coalesce(month_first, day_first)
 
 
 def as_timestamp(col: Column, data_type) -> Column:

@@ -150,10 +150,9 @@ def isolation_forest(
             yield pd.DataFrame({"_id": pdf["_id"], "anomaly_score": -np.power(2.0, -plen / norm)})
 
     scored = rows.mapInPandas(score, f"_id {rows.schema['_id'].dataType.simpleString()}, anomaly_score double")
-    from tablescope.session import shared_dir
+    from tablescope.functions.staging import stage
 
-    shared_dir(spark)
-    scored = scored.checkpoint(eager=True)
+    scored = stage(scored, "scores")
     cut = exact_quantiles(scored, ["anomaly_score"], [contamination]).select("value").first()["value"]
     return scored.select(F.col("_id").alias(id_col), "anomaly_score", (F.col("anomaly_score") < F.lit(cut)).alias("is_anomaly"))
 

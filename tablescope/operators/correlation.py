@@ -202,13 +202,12 @@ def average_ranks_weighted(values: DataFrame, keys: Sequence[str], partitions: i
 
 
 def _ranks_from_counts(counts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    from tablescope.session import shared_dir
+    from tablescope.functions.staging import stage
 
     spark = counts.sparkSession
-    shared_dir(spark)
     keys = list(keys)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = counts.repartitionByRange(n_parts, *keys, "v").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = stage(counts.repartitionByRange(n_parts, *keys, "v").withColumn("_part", F.spark_partition_id()), "ranks")
     w_local = Window.partitionBy("_part", *keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum("cnt").over(w_local))
     totals = ranged.groupBy("_part", *keys).agg(F.sum("cnt").alias("_tot"))

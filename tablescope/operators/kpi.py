@@ -23,31 +23,45 @@ def kpi_growth(df: DataFrame, measures: Sequence[str], date_col: str, order_by:
     """
     t = as_timestamp(q(date_col), df.schema[date_col].dataType)
     keys = [q(c) for c in order_by]
-    long = df.select(t.alias("_t"), *keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("ordinal"), F.lit(m).alias("column_name"), q(m).cast("double").alias("v"))
+    # No filter on the parsed date here: a pushed-down filter would parse every value a second time.
+    # Rows whose date does not parse fall into the null day, which is dropped after aggregating.
+    dated = df.select(t.alias("_t"), *keys, *[q(m).cast("double").alias(f"_m{i}") for i, m in enumerate(measures)]) \
+        .withColumn("_day", F.to_date("_t"))
+    # Pass 1: per day, one count and one sum per measure (no row expansion). The per-day table is
+    # bounded by the calendar, so it is cached and unpivoted to one row per measure and day.
+    per_day = dated.groupBy("_day").agg(*[
+        agg for i in range(len(measures))
+        for agg in (F.count(f"_m{i}").alias(f"_n{i}"), F.sum(f"_m{i}").alias(f"_s{i}"))
+    ])
+    days = per_day.select("_day", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(m).alias("column_name"), F.col(f"_n{i}").alias("_n"), F.col(f"_s{i}").alias("_s"))
         for i, m in enumerate(measures)
-    ])).alias("s")).select("_t", *[F.col(c) for c in order_by], "s.*").where(F.col("v").isNotNull() & F.col("_t").isNotNull())
-    long = long.withColumn("_day", F.to_date("_t"))
-    days = long.groupBy("column_name", "_day").agg(F.count(F.lit(1)).alias("_n"), F.sum("v").alias("_s"))
+    ])).alias("d")).select("d.ordinal", "d.column_name", "_day", "d._n", "d._s").where(
+        (F.col("_n") > 0) & F.col("_day").isNotNull()).cache()
     w_all = Window.partitionBy("column_name")
     w_cum = w_all.orderBy("_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = days.withColumn("_cum", F.sum("_n").over(w_cum)).withColumn("_total_n", F.sum("_n").over(w_all)) \
-        .withColumn("_total_s", F.sum("_s").over(w_all))
-    half = F.floor(F.col("_total_n") / 2)
-    days = days.withColumn("_k", half)
-    # Per measure: the boundary day holds row k (1-based); rows before it are in the first half.
-    boundary = days.where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
-        "column_name", "_day", (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_take"))
-    before = days.join(boundary.select("column_name", F.col("_day").alias("_bday")), "column_name").where(
-        F.col("_day") < F.col("_bday")).groupBy("column_name").agg(F.sum("_s").alias("_before"))
-    totals = long.groupBy("column_name", "ordinal").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("v").alias("_all"))
-    on_day = long.join(F.broadcast(boundary), ["column_name", "_day"])
+    cum = days.withColumn("_cum", F.sum("_n").over(w_cum)).withColumn("_k", F.floor(F.sum("_n").over(w_all) / 2))
+    # Per measure: the boundary day holds row k (1-based); rows of earlier days are in the first half.
+    boundary = cum.where((F.col("_cum") - F.col("_n") < F.col("_k")) & (F.col("_cum") >= F.col("_k"))).select(
+        "column_name", F.col("_day").alias("_bday"), (F.col("_k") - (F.col("_cum") - F.col("_n"))).alias("_take")).cache()
+    totals = days.join(F.broadcast(boundary), "column_name", "left").groupBy("ordinal", "column_name").agg(
+        F.sum("_n").alias("n_rows"), F.sum("_s").alias("_all"),
+        F.sum(F.when(F.col("_day") < F.col("_bday"), F.col("_s"))).alias("_before"),
+    )
+    # Pass 2: only the rows of the boundary days, one row per measure value, numbered in order
+    # (range-partitioned, never in one task).
+    bdays = boundary.select(F.col("_bday").alias("_day")).distinct()
+    rows = dated.join(F.broadcast(bdays), "_day").select("_t", "_day", *[F.col(c) for c in order_by], F.explode(F.array(*[
+        F.struct(F.lit(m).alias("column_name"), F.col(f"_m{i}").alias("v")) for i, m in enumerate(measures)
+    ])).alias("s")).select("_t", "_day", *[F.col(c) for c in order_by], "s.column_name", "s.v").where(F.col("v").isNotNull())
+    b = boundary.withColumnRenamed("column_name", "_bcol")
+    on_day = rows.join(F.broadcast(b), (F.col("column_name") == F.col("_bcol")) & (F.col("_day") == F.col("_bday"))).drop("_bcol")
     order = [F.col("column_name"), F.col("_t"), *[F.col(c) for c in order_by]]
     numbered = global_positions(on_day, order, "_pos")
     first_pos = numbered.groupBy("column_name").agg(F.min("_pos").alias("_p0"))
     part = numbered.join(F.broadcast(first_pos), "column_name").where(
         F.col("_pos") - F.col("_p0") + 1 <= F.col("_take")).groupBy("column_name").agg(F.sum("v").alias("_part"))
-    out = totals.join(before, "column_name", "left").join(part, "column_name", "left")
+    out = totals.join(part, "column_name", "left")
     first = F.coalesce(F.col("_before"), F.lit(0.0)) + F.coalesce(F.col("_part"), F.lit(0.0))
     second = F.col("_all") - first
     growth = F.when((F.col("n_rows") >= 4) & (first != 0), F.round((second - first) * 100.0 / F.abs(first), 2))

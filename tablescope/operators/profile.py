@@ -133,8 +133,8 @@ def sample_values(df: DataFrame, order_by: Sequence[str], k: int = 5) -> DataFra
     shuffle, so a column with billions of distinct values still sends only k rows per task.
     """
     names = df.columns
-    key = F.struct(*[q(c) for c in order_by])
-    long = df.select(key.alias("_key"), F.explode(F.array(*[
+    keyed = df.select(F.struct(*[q(c) for c in order_by]).alias("_key"), *[q(c) for c in names])
+    long = keyed.select("_key", F.explode(F.array(*[
         F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"), as_text(q(c), df.schema[c].dataType).alias("value"))
         for i, c in enumerate(names)
     ])).alias("s")).select("_key", "s.*").where(F.col("value").isNotNull())
