@@ -122,3 +122,11 @@ def forecast_series(spark: SparkSession, data_dir: str) -> DataFrame:
     out.write.mode("overwrite").partitionBy("frequency").parquet(path)
     back = spark.read.parquet(path)
     return back.select("series_id", "period", "value", "is_forecast", "method", "frequency", "seasonal_period", "status")
+
+
+def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapiro-Wilk test of net sales in each demand series."""
+    from tablescope.operators.normality import normality_test as sw
+
+    df = _demand(spark, data_dir)
+    return sw(df, KEY, VALUE, row_id=[KEY, DATE, "reported_at"])

@@ -113,3 +113,28 @@ def test_intent_routing(spark):
     assert r[5]["route"] == "dataset_summary"
     assert r[6]["route"] == "dataset_summary"
     assert r[7]["column_name"] is None
+
+
+def test_shapiro_wilk_rates():
+    from tablescope.operators.normality import shapiro_wilk
+
+    rng = np.random.default_rng(11)
+    normal_p = [shapiro_wilk(rng.normal(size=60))[1] for _ in range(300)]
+    skewed_p = [shapiro_wilk(rng.exponential(size=60))[1] for _ in range(100)]
+    assert 0.02 <= np.mean(np.array(normal_p) < 0.05) <= 0.09      # false-positive rate near 5%
+    assert np.mean(np.array(skewed_p) < 0.05) > 0.9                  # power against skewed data
+    w, p = shapiro_wilk([1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0])
+    assert 0.95 < w <= 1.0 and p > 0.5
+
+
+def test_normality_per_group(spark):
+    rng = np.random.default_rng(2)
+    rows = [(1, float(v)) for v in rng.normal(size=40)] + [(2, float(v)) for v in rng.exponential(size=600)]
+    rows += [(3, 1.0)] * 10 + [(4, float(i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "series_id long, net_sales double")
+    from tablescope.operators.normality import normality_test
+
+    out = {r["series_id"]: r for r in normality_test(df, "series_id", "net_sales").collect()}
+    assert out[1]["status"] == "tested" and out[1]["n"] == 40
+    assert out[2]["n"] == 600 and out[2]["is_normal"] is False      # tested on a 500-row sample
+    assert out[3]["status"] == "skipped" and out[4]["status"] == "skipped"
