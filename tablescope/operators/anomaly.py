@@ -101,15 +101,19 @@ def isolation_forest(
         return rows.select(F.col("_id").alias(id_col), F.lit(None).cast("double").alias("anomaly_score"),
                            F.lit(False).alias("is_anomaly"))
 
-    # Hash-selected pool of distinct rows, bounded by trees x sample size.
+    # Hash-selected pool of distinct rows, bounded by trees x sample size. Tree t takes the
+    # sample_size consecutive pool ranks starting at t x sample_size (wrapping round a small
+    # pool), so every tree gets a uniformly random sample without sorting per tree.
     pool_max = n_trees * sample_size
+    pool_n = min(pool_max, n)
     h = F.xxhash64(F.lit(seed), F.col("_id"))
     pool = rows.withColumn("_h", h).orderBy("_h", "_id").limit(pool_max)
+    # The pool is at most trees x sample size rows, so numbering it in one window is bounded.
+    ranked = pool.withColumn("_rank", F.row_number().over(Window.orderBy("_h", "_id")) - 1)
     psize = min(sample_size, n)
     tree_ids = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
-    per_tree = pool.select("_id", *fnames, tree_ids).withColumn("_th", F.xxhash64(F.lit(seed), F.col("tree"), F.col("_id")))
-    w = Window.partitionBy("tree").orderBy("_th", "_id")
-    samples = per_tree.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psize).drop("_r", "_th")
+    in_tree = F.pmod(F.col("_rank") - F.col("tree") * sample_size, F.lit(pool_n)) < psize
+    samples = ranked.select("_id", *fnames, "_rank", tree_ids).where(in_tree).drop("_rank")
     max_depth = int(math.ceil(math.log2(max(psize, 2))))
     k = len(fnames)
 
