@@ -42,7 +42,7 @@ def ordered_series(df: DataFrame, x: str, y: str, order_by: Sequence[str] = (),
     dropped; if no x parses at all the raw text is used. Without it (area charts) the raw
     text is sorted.
     """
-    extra = [c for c in ([*order_by] + ([id_col] if id_col else [])) if c not in (x, y)]
+    extra = [c for c in dict.fromkeys([*order_by, *([id_col] if id_col else [])]) if c not in (x, y)]
     base = df.where(q(x).isNotNull() & q(y).isNotNull()).select(q(x).alias("_raw"), q(y).cast("double").alias("y"), *[q(c) for c in extra])
     use_parsed = False
     if parse:
