@@ -40,7 +40,7 @@ def exact_quantiles_long(
     values: DataFrame,
     keys: Sequence[str],
     probs: Sequence[float],
-    accuracy: int = 50_000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Exact linear-interpolation quantiles of column ``v`` per ``keys``.
 
@@ -120,7 +120,7 @@ def exact_quantiles(
     columns: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    accuracy: int = 50_000,
+    accuracy: int = 10_000,
 ) -> DataFrame:
     """Exact quantiles of several columns, per optional groups.
 

@@ -37,6 +37,15 @@ def waterfall_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.waterfall_steps(orders(spark, data_dir), "store_code", "revenue", 15)
 
 
+ORDERED_SERIES_SQL = f"""
+WITH p AS (SELECT try_strptime(trim(order_date, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)),
+    ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%SZ', '%m/%d/%Y', '%d/%m/%Y', '%m.%d.%Y', '%d.%m.%Y']) AS x,
+  {_REV} AS y, loaded_at, row_uuid FROM shop_orders WHERE order_date IS NOT NULL)
+SELECT row_number() OVER (ORDER BY x, loaded_at, row_uuid) AS position, x, y, row_uuid
+FROM p WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+
 def ordered_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-chart data: complete (order date, revenue) pairs sorted by parsed date."""
     out = CH.ordered_series(orders(spark, data_dir), "order_date", "revenue", ORDER_ROW_ORDER, parse=True, id_col="row_uuid")

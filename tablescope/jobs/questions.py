@@ -76,8 +76,7 @@ UNION ALL SELECT 'count', CAST(count(r) AS DOUBLE) FROM v
 
 def scalar_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the six supported aggregates of revenue, one row each."""
-    df = orders(spark, data_dir)
-    return union_tables([Q.scalar_aggregate(df, "revenue", a) for a in Q.AGGREGATES])
+    return Q.scalar_aggregates(orders(spark, data_dir), "revenue", Q.AGGREGATES)
 
 
 def describe_column(spark: SparkSession, data_dir: str) -> DataFrame:

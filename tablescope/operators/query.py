@@ -100,6 +100,24 @@ def scalar_aggregate(df: DataFrame, column: str, agg: str) -> DataFrame:
     return df.agg(_agg_expr(column, agg).alias("value")).select(F.lit(agg).alias("agg"), F.round("value", 4).alias("value"))
 
 
+def scalar_aggregates(df: DataFrame, column: str, aggs=AGGREGATES) -> DataFrame:
+    """(agg, value) for several aggregates of one column: one pass, plus the median's quantile pass."""
+    for a in aggs:
+        _check_agg(a)
+    plain = [a for a in aggs if a != "median"]
+    wide = df.agg(*[_agg_expr(column, a).alias(a) for a in plain]) if plain else None
+    parts = []
+    if wide is not None:
+        parts.append(wide.select(F.inline(F.array(*[
+            F.struct(F.lit(a).alias("agg"), F.round(F.col(a), 4).alias("value")) for a in plain]))))
+    if "median" in aggs:
+        parts.append(scalar_aggregate(df, column, "median"))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
+
+
 def describe_column(df: DataFrame, column: str) -> DataFrame:
     """``(column_name, statistic, value, text_value)`` rows describing one column.
 
