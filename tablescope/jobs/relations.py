@@ -67,6 +67,35 @@ def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return CR.spearman_matrix(df, numeric_columns(df)).select("column_a", "column_b", "correlation")
 
 
+def _kendall_sql(cols) -> str:
+    parts = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            if i == j:
+                parts.append(f"SELECT '{a}' AS column_a, '{a}' AS column_b, 1.0 AS correlation, false AS approximate")
+                continue
+            parts.append(f"""
+SELECT '{a}' AS column_a, '{b}' AS column_b,
+  round(CASE WHEN (n0 - n1) * (n0 - n2) > 0 THEN s / sqrt((n0 - n1) * (n0 - n2)) END, 4) AS correlation, false AS approximate
+FROM (
+  WITH c AS (SELECT x, y, count(*) AS w FROM (SELECT {_v(a)} AS x, {_v(b)} AS y FROM shop_orders)
+             WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY x, y)
+  SELECT (SELECT sum(c1.w * c2.w * sign(c1.x - c2.x) * sign(c1.y - c2.y)) / 2 FROM c c1, c c2) AS s,
+         (SELECT sum(w) * (sum(w) - 1) / 2 FROM c) AS n0,
+         (SELECT coalesce(sum(t * (t - 1) / 2), 0) FROM (SELECT sum(w) AS t FROM c GROUP BY x)) AS n1,
+         (SELECT coalesce(sum(t * (t - 1) / 2), 0) FROM (SELECT sum(w) AS t FROM c GROUP BY y)) AS n2)""")
+    return " UNION ALL ".join(parts)
+
+
+KENDALL_MATRIX_SQL = _kendall_sql(MEASURES)
+
+
+def kendall_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Kendall tau-b matrix of the order-export measures."""
+    df = orders(spark, data_dir)
+    return CR.kendall_matrix(df, numeric_columns(df)).select("column_a", "column_b", "correlation", "approximate")
+
+
 TOP_CORRELATIONS_SQL = f"""
 WITH m AS ({_pearson_pairs_sql(ORDERS, MEASURES, 4)}),
 p AS (SELECT * FROM m WHERE a_ord < b_ord AND correlation IS NOT NULL)

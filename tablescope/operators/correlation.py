@@ -226,3 +226,92 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     pairs = spearman_long(df, cols)
     diag = pearson_long(df, cols).where("a_ord = b_ord").drop("n")
     return mirror(pairs.unionByName(diag))
+
+
+def dense_ranks(values: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """(keys..., v, rank): 1-based dense rank of each distinct ``v`` within its key group (distributed)."""
+    distinct = values.select(*keys, "v").distinct().withColumn("cnt", F.lit(1).cast("long"))
+    ranks = _ranks_from_counts(distinct, keys, partitions)
+    return ranks.select(*keys, "v", F.col("rank").cast("long").alias("rank"))
+
+
+def kendall_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> DataFrame:
+    """Exact Kendall tau-b of every unordered pair on the pair's complete rows.
+
+    Values become dense ranks (rx, ry) and repeated points collapse into weighted cells. The
+    discordant pairs (x smaller and y larger) are the inversions of ry in rx order, counted
+    level by level as in a merge sort: at level l each cell belongs to block
+    (rx - 1) >> (l + 1) and to its left or right half; a right cell is discordant with every
+    left cell of its block that has a larger ry. All levels are counted in one distributed
+    running sum, O(n log n) work with no block gathered into one task. Ties enter through
+    the tau-b counts n1, n2 (tied in x, in y) and n3 (tied in both).
+    """
+    from tablescope.functions.ordering import running_sum
+
+    cols = list(columns)
+    pairs = _pairs(cols)
+    items = [
+        F.struct(F.lit(p).alias("pair"), q(cols[i]).cast("double").alias("a"), q(cols[j]).cast("double").alias("b"))
+        for p, (i, j) in enumerate(pairs)
+    ]
+    rows = df.select(F.explode(F.array(*items)).alias("s")).select("s.*").where(
+        F.col("a").isNotNull() & F.col("b").isNotNull())
+    grid = rows.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("w"))
+    xr = dense_ranks(grid.select("pair", F.col("a").alias("v")), ["pair"]).select(
+        "pair", F.col("v").alias("a"), F.col("rank").alias("rx"))
+    yr = dense_ranks(grid.select("pair", F.col("b").alias("v")), ["pair"]).select(
+        "pair", F.col("v").alias("b"), F.col("rank").alias("ry"))
+    cells = grid.join(xr, ["pair", "a"]).join(yr, ["pair", "b"]).select("pair", "rx", "ry", "w")
+    cells = stage_cells(cells)
+    # Tie counts.
+    by_x = cells.groupBy("pair", "rx").agg(F.sum("w").alias("t")).groupBy("pair").agg(
+        F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n1"), F.sum("t").alias("n"), F.max("rx").alias("max_rx"))
+    by_y = cells.groupBy("pair", "ry").agg(F.sum("w").alias("t")).groupBy("pair").agg(
+        F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n2"))
+    by_xy = cells.groupBy("pair").agg(F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("n3"))
+    # Merge-sort levels: one row per cell and level.
+    max_levels = by_x.agg(F.max("max_rx")).first()[0] or 1
+    n_levels = max(1, int(max_levels - 1).bit_length())
+    lv = cells.select("pair", "rx", "ry", "w", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1))).alias("lvl"))
+    lv = lv.select("pair", "lvl", "ry", "w",
+                   F.expr("shiftright(rx - 1, lvl + 1)").alias("blk"),
+                   F.expr("shiftright(rx - 1, lvl) & 1").alias("side"))
+    per = lv.groupBy("pair", "lvl", "blk", "ry").agg(
+        F.sum(F.when(F.col("side") == 0, F.col("w")).otherwise(0)).alias("lw"),
+        F.sum(F.when(F.col("side") == 1, F.col("w")).otherwise(0)).alias("rw"),
+    )
+    # Left weight at strictly larger ry: running sum in descending ry, minus the row itself.
+    run = running_sum(per, ["pair", "lvl", "blk"], [F.col("ry").desc()], "lw", "cum")
+    disc = run.groupBy("pair").agg(F.sum(F.col("rw") * (F.col("cum") - F.col("lw"))).alias("nd"))
+    stats = by_x.join(by_y, "pair").join(by_xy, "pair").join(disc, "pair", "left")
+    n0 = F.col("n") * (F.col("n") - 1) / 2
+    nd = F.coalesce(F.col("nd"), F.lit(0.0))
+    nc = n0 - F.col("n1") - F.col("n2") + F.col("n3") - nd
+    denom = (n0 - F.col("n1")) * (n0 - F.col("n2"))
+    tau = F.when(denom > 0, (nc - nd) / F.sqrt(denom))
+    tau = F.least(F.greatest(tau, F.lit(-1.0)), F.lit(1.0))
+    meta = df.sparkSession.createDataFrame(
+        [(p, cols[i], cols[j], i, j) for p, (i, j) in enumerate(pairs)],
+        "pair int, column_a string, column_b string, a_ord int, b_ord int",
+    )
+    return F.broadcast(meta).join(stats.select("pair", F.round(tau, digits).alias("correlation")), "pair", "left").drop("pair")
+
+
+def stage_cells(cells: DataFrame) -> DataFrame:
+    from tablescope.functions.staging import stage
+
+    return stage(cells, "kendall_cells")
+
+
+def kendall_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Kendall tau-b matrix over measures with at least 2 distinct values; every ordered pair, 4 dp.
+
+    ``approximate`` is always false: the counts are exact.
+    """
+    cols = non_constant(df, list(columns) if columns is not None else numeric_columns(df))
+    if len(cols) < 2:
+        return df.sparkSession.createDataFrame(
+            [], "column_a string, column_b string, a_ord int, b_ord int, correlation double, approximate boolean")
+    pairs = kendall_long(df, cols)
+    diag = pearson_long(df, cols).where("a_ord = b_ord").drop("n")
+    return mirror(pairs.unionByName(diag)).withColumn("approximate", F.lit(False))

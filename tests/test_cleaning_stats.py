@@ -73,3 +73,36 @@ def test_pearson_and_spearman(spark):
     assert s[("y", "x")] == spearman("x", "y")
     one = spark.createDataFrame([(float(i),) for i in range(5)], "only_col double")
     assert CR.correlation_matrix(one, ["only_col"]).count() == 0
+
+
+def _kendall_brute(x, y):
+    n = len(x)
+    nc = nd = n1 = n2 = 0
+    for i in range(n):
+        for j in range(i + 1, n):
+            dx, dy = np.sign(x[i] - x[j]), np.sign(y[i] - y[j])
+            if dx == 0:
+                n1 += 1
+            if dy == 0:
+                n2 += 1
+            if dx * dy > 0:
+                nc += 1
+            elif dx * dy < 0:
+                nd += 1
+    n0 = n * (n - 1) / 2
+    return (nc - nd) / np.sqrt((n0 - n1) * (n0 - n2))
+
+
+def test_kendall_matches_brute_force(spark):
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 12, 300).astype(float)            # many ties
+    y = (x + rng.integers(0, 5, 300)).astype(float)
+    z = rng.normal(size=300)
+    pdf = pd.DataFrame({"x": x, "y": y, "z": z})
+    pdf.loc[7, "z"] = np.nan
+    df = spark.createDataFrame(pdf).withColumn("z", F.nanvl("z", F.lit(None).cast("double")))
+    m = {(r["column_a"], r["column_b"]): r["correlation"] for r in CR.kendall_matrix(df, ["x", "y", "z"]).collect()}
+    assert m[("x", "y")] == round(_kendall_brute(x, y), 4)
+    keep = ~pdf["z"].isna()
+    assert m[("z", "x")] == round(_kendall_brute(pdf["x"][keep].to_numpy(), pdf["z"][keep].to_numpy()), 4)
+    assert m[("x", "x")] == 1.0
