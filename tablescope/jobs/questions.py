@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from tablescope.functions.columns import numeric_columns
 from tablescope.jobs.common import DEMAND, INTENTS, ORDER_ROW_ORDER, ORDERS, STAFF, orders, table
@@ -119,13 +120,17 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and route every stored question to its answer, with the answer's row count."""
+    from tablescope.session import output_path
+
     df = orders(spark, data_dir)
     intents = table(spark, data_dir, INTENTS)
-    routed = Q.validate_intents(intents, df.columns, numeric_columns(df))
-    distinct = distinct_counts(df, df.columns).select("column_name", "rows", "distinct")
-    return Q.answer_sizes(df, routed, distinct).select(
-        "intent_id", "intent", "column_name", "group_by", "agg", "n", "route", "answer_rows"
-    )
+    routed = Q.validate_intents(intents, df.columns, numeric_columns(df)).cache()
+    answers = Q.answer_intents(df, routed, ORDER_ROW_ORDER, ORDERS)
+    path = output_path(spark, "answers", ORDERS)
+    answers.write.mode("overwrite").parquet(path)
+    sizes = spark.read.parquet(path).groupBy("intent_id").agg(F.count(F.lit(1)).alias("answer_rows"))
+    out = routed.join(sizes, "intent_id", "left").withColumn("answer_rows", F.coalesce("answer_rows", F.lit(0)).cast("long"))
+    return out.select("intent_id", "intent", "column_name", "group_by", "agg", "n", "route", "answer_rows")
 
 
 def pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

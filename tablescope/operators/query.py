@@ -26,7 +26,8 @@ def _check_agg(agg: str) -> None:
 
 
 def _agg_expr(column: str, agg: str):
-    v = q(column).cast("double")
+    # Text that is not a number aggregates as missing; count still counts every non-null value.
+    v = q(column).try_cast("double")
     if agg == "sum":
         return F.coalesce(F.sum(v), F.lit(0.0))
     if agg == "mean":
@@ -36,7 +37,7 @@ def _agg_expr(column: str, agg: str):
     if agg == "max":
         return F.max(v)
     if agg == "count":
-        return F.count(v).cast("double")
+        return F.count(q(column)).cast("double")
     raise ValueError(agg)
 
 
@@ -257,3 +258,118 @@ def answer_sizes(df: DataFrame, routed: DataFrame, distinct: DataFrame) -> DataF
         .otherwise(1)
     )
     return j.select(*routed.columns, size.cast("long").alias("answer_rows"))
+
+
+ANSWER_SCHEMA = "intent_id long, rank int, label string, value double, text string"
+MAX_N = 1000
+
+
+def _specs(routed: DataFrame, route: str, cols: Sequence[str]) -> list[tuple]:
+    """Distinct column specs asked by one route (bounded by the table's schema)."""
+    return [tuple(r) for r in routed.where(F.col("route") == route).select(*cols).distinct().collect()]
+
+
+def answer_intents(df: DataFrame, routed: DataFrame, order_by: Sequence[str], table_name: str) -> DataFrame:
+    """Answer rows of every routed intent as (intent_id, rank, label, value, text).
+
+    Work is batched per answer kind: one grouped aggregate over all (group, column) specs
+    asked, one top-rows pass per column, one value count per column, and so on, however
+    many intents ask. Per-intent limits are applied after a literal limit of 1000 (the
+    largest valid n) that Spark applies before the shuffle.
+    """
+    spark = df.sparkSession
+    parts = []
+    order = [q(c).asc() for c in order_by]
+
+    # Top groups and grouped aggregates.
+    specs = [tuple(r) for r in routed.where(F.col("route").isin("top_groups", "grouped_aggregate"))
+             .select("group_by", "column_name").distinct().collect()]
+    if specs:
+        long = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("spec"), q(g).cast("string").alias("key"), q(c).try_cast("double").alias("v"),
+                     q(c).isNotNull().alias("nn"))
+            for i, (g, c) in enumerate(specs)])).alias("s")).select("s.*").where(F.col("key").isNotNull())
+        aggs = long.groupBy("spec", "key").agg(
+            F.coalesce(F.sum("v"), F.lit(0.0)).alias("sum"), F.avg("v").alias("mean"), F.min("v").alias("min"),
+            F.max("v").alias("max"), F.count_if("nn").cast("double").alias("count"))
+        med = exact_quantiles_long(long.where(F.col("v").isNotNull()), ["spec", "key"], [0.5]).select(
+            "spec", "key", F.col("value").alias("median"))
+        aggs = aggs.join(med, ["spec", "key"], "left")
+        spec_map = spark.createDataFrame([(i, g, c) for i, (g, c) in enumerate(specs)], "spec int, group_by string, column_name string")
+        asked = routed.where(F.col("route").isin("top_groups", "grouped_aggregate")).join(
+            F.broadcast(spec_map), ["group_by", "column_name"])
+        j = asked.join(aggs, "spec")
+        agg = F.coalesce(F.col("agg"), F.lit("sum"))
+        value = (F.when(agg == "sum", F.col("sum")).when(agg == "mean", F.col("mean")).when(agg == "median", F.col("median"))
+                 .when(agg == "min", F.col("min")).when(agg == "max", F.col("max")).otherwise(F.col("count")))
+        w = Window.partitionBy("intent_id").orderBy(F.col("_v").desc_nulls_last(), F.col("key").asc())
+        ranked = j.withColumn("_v", value).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= MAX_N)
+        limit = F.when(F.col("route") == "top_groups", F.col("n")).otherwise(F.lit(20))
+        parts.append(ranked.where(F.col("rank") <= limit).select(
+            "intent_id", F.col("rank").cast("int").alias("rank"), F.col("key").alias("label"), F.col("_v").alias("value"),
+            F.lit(None).cast("string").alias("text")))
+
+    # Top rows: the largest 1000 rows per asked column, then each intent's n.
+    for (c,) in _specs(routed, "top_rows", ["column_name"]):
+        top = df.orderBy(q(c).desc_nulls_last(), *order).limit(MAX_N)
+        top = top.withColumn("rank", F.row_number().over(Window.orderBy(q(c).desc_nulls_last(), *order)))
+        rows_json = top.select("rank", q(c).cast("double").alias("value"), F.to_json(F.struct(*[q(x) for x in df.columns])).alias("text"))
+        asked = routed.where((F.col("route") == "top_rows") & (F.col("column_name") == c)).select("intent_id", "n")
+        parts.append(asked.join(F.broadcast(rows_json), F.col("rank") <= F.col("n")).select(
+            "intent_id", F.col("rank").cast("int").alias("rank"), F.lit(c).alias("label"), "value", "text"))
+
+    # Top values: value counts per asked column, 1000 most frequent, then each intent's n.
+    value_cols = [c for (c,) in _specs(routed, "top_values", ["column_name"])]
+    if value_cols:
+        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("val"))
+                                             for c in value_cols])).alias("s")).select("s.*").where(F.col("val").isNotNull())
+        counts = long.groupBy("column_name", "val").agg(F.count(F.lit(1)).alias("cnt"))
+        w = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("val").asc())
+        top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= MAX_N)
+        asked = routed.where(F.col("route") == "top_values").select("intent_id", "column_name", "n")
+        parts.append(asked.join(top, "column_name").where(F.col("rank") <= F.col("n")).select(
+            "intent_id", F.col("rank").cast("int").alias("rank"), F.col("val").alias("label"),
+            F.col("cnt").cast("double").alias("value"), F.lit(None).cast("string").alias("text")))
+
+    # Scalar aggregates, descriptions and pair correlations: one small result per distinct spec.
+    small = []
+    for c, a in _specs(routed, "scalar_aggregate", ["column_name", "agg"]):
+        small.append(scalar_aggregate(df, c, a).select(F.lit("scalar_aggregate").alias("route"), F.lit(c).alias("column_name"),
+                                                         F.lit(a).alias("agg"), F.lit(None).cast("string").alias("group_by"),
+                                                         F.lit(1).alias("rank"), F.col("agg").alias("label"), "value",
+                                                         F.lit(None).cast("string").alias("text")))
+    for (c,) in _specs(routed, "describe_column", ["column_name"]):
+        d = describe_column(df, c)
+        small.append(d.select(F.lit("describe_column").alias("route"), F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("agg"),
+                              F.lit(None).cast("string").alias("group_by"),
+                              F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("rank"),
+                              F.col("statistic").alias("label"), "value", F.col("text_value").alias("text")))
+    for c, g in _specs(routed, "pair_correlation", ["column_name", "group_by"]):
+        from tablescope.operators.correlation import pair_correlation
+
+        small.append(pair_correlation(df, c, g).select(
+            F.lit("pair_correlation").alias("route"), F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("agg"),
+            F.lit(g).alias("group_by"), F.lit(1).alias("rank"), F.lit("correlation").alias("label"),
+            F.col("correlation").alias("value"), F.lit(None).cast("string").alias("text")))
+    if small:
+        u = small[0]
+        for x in small[1:]:
+            u = u.unionByName(x)
+        keyed = routed.where(F.col("route").isin("scalar_aggregate", "describe_column", "pair_correlation"))
+        cond = (keyed["route"] == u["route"]) & keyed["column_name"].eqNullSafe(u["column_name"])
+        cond = cond & (F.when(keyed["route"] == "scalar_aggregate", keyed["agg"].eqNullSafe(u["agg"])).otherwise(True))
+        cond = cond & (F.when(keyed["route"] == "pair_correlation", keyed["group_by"].eqNullSafe(u["group_by"])).otherwise(True))
+        parts.append(keyed.join(F.broadcast(u), cond).select(
+            keyed["intent_id"], u["rank"].cast("int").alias("rank"), u["label"], u["value"], u["text"]))
+
+    # Dataset summaries: one row each; the row count is collected once and used as a literal.
+    n_rows = df.count()
+    summary_text = F.to_json(F.struct(F.lit(len(df.columns)).alias("n_columns"),
+                                      F.array(*[F.lit(c) for c in df.columns[:10]]).alias("first_columns")))
+    parts.append(routed.where(F.col("route") == "dataset_summary").select(
+        "intent_id", F.lit(1).alias("rank"), F.lit(table_name).alias("label"), F.lit(float(n_rows)).alias("value"),
+        summary_text.alias("text")))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
