@@ -127,7 +127,10 @@ def isolation_forest(
         out.insert(0, "tree", t)
         return out
 
-    forest_rows = samples.groupBy("tree").applyInPandas(fit, NODE_SCHEMA).orderBy("tree", "node").collect()
+    from tablescope.session import python_parallelism
+
+    spread = samples.repartition(python_parallelism(spark), "tree")
+    forest_rows = spread.groupBy("tree").applyInPandas(fit, NODE_SCHEMA).orderBy("tree", "node").collect()
     forest = {
         "tree": np.array([r["tree"] for r in forest_rows], dtype=np.int64),
         "feature": np.array([r["feature"] for r in forest_rows], dtype=np.int64),

@@ -106,7 +106,10 @@ def normality_test(df: DataFrame, key: str, value_col: str, min_n: int = 8, max_
         wstat, p = shapiro_wilk(vals)
         return pd.DataFrame([(k, n, round(wstat, 4), round(p, 4), bool(p > alpha), "tested")], columns=SCHEMA_COLS)
 
-    out = data.groupBy("key").applyInPandas(run, SCHEMA)
+    from tablescope.session import python_parallelism
+
+    spread = data.repartition(python_parallelism(df.sparkSession), "key")
+    out = spread.groupBy("key").applyInPandas(run, SCHEMA)
     return out.withColumnRenamed("key", key)
 
 

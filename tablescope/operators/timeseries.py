@@ -265,7 +265,12 @@ def forecast_per_series(filled: DataFrame, season: DataFrame, key: str, mode: st
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _fit_group(pdf, mode)
 
-    return data.groupBy("series_id").applyInPandas(run, FORECAST_SCHEMA)
+    from tablescope.functions.staging import stage
+    from tablescope.session import python_parallelism
+
+    spread = data.repartition(python_parallelism(filled.sparkSession), "series_id")
+    # Fits are written once: their result feeds several branches downstream.
+    return stage(spread.groupBy("series_id").applyInPandas(run, FORECAST_SCHEMA), "forecasts")
 
 
 def linear_forecast(filled: DataFrame, key: str, freqs: DataFrame, horizon: int = HORIZON) -> DataFrame:

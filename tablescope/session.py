@@ -85,3 +85,13 @@ def ship_package(spark: SparkSession) -> None:
             _ZIP_PATH = path
         sc.addPyFile(_ZIP_PATH)
         _SHIPPED.add(id(sc))
+
+
+def python_parallelism(spark: SparkSession) -> int:
+    """Partitions for CPU-heavy pandas stages: at least the cluster's default parallelism.
+
+    Grouped pandas stages are repartitioned to this explicitly, because adaptive execution
+    would otherwise merge their small shuffle input into very few tasks.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
