@@ -130,3 +130,59 @@ def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
     df = _demand(spark, data_dir)
     return sw(df, KEY, VALUE, row_id=[KEY, DATE, "reported_at"])
+
+
+_RESAMPLED_SQL = f"""
+f AS ({INFER_FREQUENCY_SQL}),
+r AS (SELECT w.series_id, w.period_date AS d, w.net_sales AS v, f.frequency FROM weekly_demand w JOIN f USING (series_id)
+      WHERE w.net_sales IS NOT NULL AND NOT isnan(w.net_sales)),
+p AS (SELECT series_id, frequency, v,
+        CASE frequency WHEN 'W' THEN CAST(d + CAST(7 - isodow(d) AS INTEGER) AS DATE) WHEN 'MS' THEN CAST(date_trunc('month', d) AS DATE)
+             WHEN 'QS' THEN CAST(date_trunc('quarter', d) AS DATE) WHEN 'YS' THEN CAST(date_trunc('year', d) AS DATE)
+             ELSE d END AS period FROM r),
+m AS (SELECT series_id, frequency, period, avg(v) AS value, count(*) AS n FROM p GROUP BY ALL),
+b AS (SELECT series_id, frequency, min(period) AS lo, max(period) AS hi FROM m GROUP BY ALL),
+cal AS (SELECT series_id, frequency, CAST(unnest(generate_series(lo, hi, CASE frequency WHEN 'W' THEN INTERVAL 7 DAY
+          WHEN 'MS' THEN INTERVAL 1 MONTH WHEN 'QS' THEN INTERVAL 3 MONTH WHEN 'YS' THEN INTERVAL 1 YEAR
+          ELSE INTERVAL 1 DAY END)) AS DATE) AS period FROM b),
+rs AS (SELECT cal.series_id, cal.frequency, cal.period, m.value, CAST(coalesce(m.n, 0) AS BIGINT) AS n_rows
+       FROM cal LEFT JOIN m USING (series_id, period))
+"""
+
+RESAMPLE_SERIES_SQL = f"WITH {_RESAMPLED_SQL} SELECT series_id, period, value, n_rows FROM rs"
+
+_FILLED_SQL = f"""{_RESAMPLED_SQL},
+k AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY period) AS pos FROM rs),
+n AS (SELECT *,
+  last_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bp,
+  last_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS bv,
+  first_value(CASE WHEN value IS NOT NULL THEN pos END IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY period ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS ap,
+  first_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY period ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS av
+  FROM k),
+fl AS (SELECT series_id, frequency, period, pos,
+  CASE WHEN value IS NOT NULL THEN value WHEN bp IS NULL THEN av WHEN ap IS NULL THEN bv
+       ELSE bv + (av - bv) * (pos - bp) / (ap - bp) END AS value, value IS NULL AS filled FROM n)
+"""
+
+INTERPOLATE_GAPS_SQL = f"WITH {_FILLED_SQL} SELECT series_id, period, value, filled FROM fl"
+
+SEASONAL_PERIOD_SQL = f"""WITH {_FILLED_SQL},
+c AS (SELECT series_id, any_value(frequency) AS frequency, count(*) AS periods FROM fl GROUP BY series_id),
+s AS (SELECT *, CASE frequency WHEN 'D' THEN 7 WHEN 'W' THEN 52 WHEN 'MS' THEN 12 WHEN 'QS' THEN 4 END AS lk FROM c)
+SELECT series_id, frequency, CAST(periods AS BIGINT) AS periods,
+  CAST(CASE WHEN periods >= 2 * lk THEN lk END AS INTEGER) AS seasonal_period,
+  coalesce(periods >= 2 * (CASE WHEN periods >= 2 * lk THEN lk END) + 2, false) AS fits_seasonal
+FROM s
+"""
+
+FORECAST_LINEAR_SQL = f"""WITH {_FILLED_SQL},
+fit AS (SELECT series_id, any_value(frequency) AS frequency, count(*) AS n, max(period) AS last,
+          regr_slope(value, pos - 1) AS slope, regr_intercept(value, pos - 1) AS icpt FROM fl GROUP BY series_id HAVING count(*) >= 4),
+h AS (SELECT *, unnest(range(1, 7)) AS h FROM fit)
+SELECT CAST(series_id AS BIGINT) AS series_id,
+  CAST(CASE frequency WHEN 'W' THEN last + INTERVAL (7 * h) DAY WHEN 'MS' THEN last + INTERVAL (h) MONTH
+       WHEN 'QS' THEN last + INTERVAL (3 * h) MONTH WHEN 'YS' THEN last + INTERVAL (12 * h) MONTH
+       ELSE last + INTERVAL (h) DAY END AS DATE) AS period,
+  round(icpt + slope * (n - 1 + h), 4) AS value, 'linear_regression_fallback' AS method
+FROM h
+"""
