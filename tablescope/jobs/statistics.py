@@ -101,3 +101,14 @@ def profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     types = collect_types(typed_catalog(df, counts))
     cols = [c for c in df.columns if types.get(c) in CATEGORICAL_KINDS]
     return PR.profile_categorical(df, cols, counts=counts).drop("ordinal")
+
+
+PROFILE_DATETIME_SQL = """
+WITH p AS (SELECT loaded_at,
+  try_strptime(trim(order_date, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)),
+    ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%SZ', '%m/%d/%Y', '%d/%m/%Y', '%m.%d.%Y', '%d.%m.%Y']) AS od FROM shop_orders)
+SELECT 'loaded_at' AS column_name, min(loaded_at) AS earliest, max(loaded_at) AS latest,
+  CASE WHEN count(loaded_at) >= 2 THEN CAST(floor(epoch(max(loaded_at) - min(loaded_at)) / 86400) AS BIGINT) END AS span_days FROM p
+UNION ALL
+SELECT 'order_date', min(od), max(od), CASE WHEN count(od) >= 2 THEN CAST(floor(epoch(max(od) - min(od)) / 86400) AS BIGINT) END FROM p
+"""
