@@ -121,3 +121,69 @@ FROM h
 
 HEALTH_SCORE_SQL = _health_sql(True)
 QUALITY_MONITOR_SQL = _health_sql(False)
+
+
+_STAFF_COLUMNS = ("employee_id", "full_name_hash", "department", "job_level", "location", "hire_date", "termination_date",
+                  "annual_salary", "performance_score", "is_remote", "work_email", "phone_number", "manager_id", "skills")
+_STORE_COLUMNS = ("store_id", "store_code", "city", "region", "latitude", "longitude", "opened_on", "closed_on", "floor_sqft",
+                  "manager_email", "is_flagship")
+_UPLOAD_STRINGS = ("file_name", "uploader_email", "sheet_name", "body")
+_STAFF_STRINGS = ("employee_id", "full_name_hash", "department", "job_level", "location", "work_email", "phone_number", "manager_id")
+
+
+def _value(c: str, table_name: str) -> str:
+    if table_name == "shop_orders" and c in _DOUBLES:
+        return _NAN.format(c=c)
+    if table_name == "staff" and c in ("annual_salary", "performance_score"):
+        return _NAN.format(c=c)
+    if table_name == "stores" and c in ("latitude", "longitude"):
+        return _NAN.format(c=c)
+    return c
+
+
+def _constant_sql() -> str:
+    parts = []
+    for t, cols in (("shop_orders", _ORDER_COLUMNS), ("staff", _STAFF_COLUMNS), ("stores", _STORE_COLUMNS)):
+        for c in cols:
+            v = _value(c, t)
+            text = f"CAST(min({v}) AS VARCHAR)" if c not in ("hire_date", "termination_date", "loaded_at") else \
+                f"strftime(min({v}), '%Y-%m-%dT%H:%M:%S')"
+            if c == "skills":
+                text = "CAST(to_json(min(skills)) AS VARCHAR)"
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {v}) AS d, {text} AS value FROM {t}")
+    return "SELECT table_name, column_name, value FROM (" + " UNION ALL ".join(parts) + ") WHERE d <= 1"
+
+
+CONSTANT_COLUMNS_SQL = _constant_sql()
+
+
+def _high_card_sql() -> str:
+    parts = []
+    for t, cols in (("shop_orders", _STRINGS), ("staff", _STAFF_STRINGS), ("uploads", _UPLOAD_STRINGS)):
+        for c in cols:
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(DISTINCT {c}) AS distinct_values, "
+                         f"count(*) AS n FROM {t}")
+    return ("SELECT table_name, column_name, distinct_values, round(distinct_values / n, 4) AS distinct_ratio FROM ("
+            + " UNION ALL ".join(parts) + ") WHERE n > 20 AND distinct_values > 0.9 * n")
+
+
+HIGH_CARDINALITY_COLUMNS_SQL = _high_card_sql()
+
+
+def _key_uniqueness_sql() -> str:
+    demand = ("series_id", "store_id", "sku", "period_date", "units", "net_sales", "reported_at")
+    hints = ("id", "key", "uuid", "guid", "code", "number", "no", "invoice", "order", "transaction", "customer",
+             "employee", "product")
+    parts = []
+    for t, cols in (("staff", _STAFF_COLUMNS), ("shop_orders", _ORDER_COLUMNS), ("weekly_demand", demand)):
+        for c in cols:
+            v = _value(c, t) if not (t == "weekly_demand" and c == "net_sales") else _NAN.format(c=c)
+            key_like = any(h in c.lower() for h in hints)
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {str(key_like).lower()} AS key_like, "
+                         f"count(*) - (count(DISTINCT {v}) + CASE WHEN count(*) > count({v}) THEN 1 ELSE 0 END) AS duplicates FROM {t}")
+    return ("SELECT table_name, column_name, CASE WHEN duplicates = 0 THEN 'unique' ELSE 'duplicated_key' END AS kind, "
+            "CAST(duplicates AS BIGINT) AS duplicates FROM (" + " UNION ALL ".join(parts)
+            + ") WHERE duplicates = 0 OR (key_like AND duplicates > 0)")
+
+
+KEY_UNIQUENESS_SQL = _key_uniqueness_sql()
