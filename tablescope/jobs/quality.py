@@ -187,3 +187,26 @@ def _key_uniqueness_sql() -> str:
 
 
 KEY_UNIQUENESS_SQL = _key_uniqueness_sql()
+
+
+def _store_scorecard_sql() -> str:
+    cols = ", ".join(_NAN.format(c=c) + f" AS {c}" if c in _DOUBLES else c for c in _ORDER_COLUMNS)
+    nulls = " + ".join(f"CASE WHEN {c} IS NULL THEN 1 ELSE 0 END" for c in _ORDER_COLUMNS)
+    consts = " + ".join(f"CASE WHEN count(DISTINCT {c}) <= 1 THEN 1 ELSE 0 END" for c in _ORDER_COLUMNS)
+    return f"""
+WITH t AS (SELECT {cols} FROM shop_orders),
+d AS (SELECT store_code, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM t) GROUP BY store_code),
+g AS (SELECT store_code, count(*) AS total_rows, sum({nulls}) AS missing, {consts} AS constant_columns FROM t GROUP BY store_code),
+h AS (SELECT g.store_code, CAST(g.total_rows AS BIGINT) AS total_rows,
+        round(100.0 * g.missing / (g.total_rows * 20), 2) AS missing_pct,
+        round(100.0 * (g.total_rows - d.distinct_rows) / g.total_rows, 2) AS duplicate_pct,
+        CAST(g.constant_columns AS INTEGER) AS constant_columns
+      FROM g JOIN d ON g.store_code IS NOT DISTINCT FROM d.store_code),
+s AS (SELECT *, round(greatest(100 - least(0.8 * missing_pct, 40) - least(duplicate_pct, 20) - least(20.0 * constant_columns / 20, 15), 0), 1)
+        AS health_score FROM h)
+SELECT CAST(row_number() OVER (ORDER BY health_score, store_code NULLS FIRST) AS INTEGER) AS rank, store_code, total_rows,
+  missing_pct, duplicate_pct, constant_columns, health_score FROM s
+"""
+
+
+STORE_QUALITY_SCORECARD_SQL = _store_scorecard_sql()

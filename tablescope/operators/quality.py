@@ -243,7 +243,8 @@ def grouped_health(df: DataFrame, group_col: str) -> DataFrame:
         const_count.cast("int").alias("constant_columns"),
     )
     out = out.withColumn("health_score", _score(F.col("missing_pct"), F.col("duplicate_pct"), F.col("constant_columns"), F.lit(n_cols)))
-    from pyspark.sql import Window
+    from tablescope.functions.ordering import global_positions
 
-    w = Window.orderBy(F.col("health_score").asc(), q(group_col).asc_nulls_first())
-    return out.withColumn("rank", F.row_number().over(w).cast("int"))
+    # Ranked by range partitions, so a grouping with very many groups is not ranked in one task.
+    ranked = global_positions(out, [F.col("health_score").asc(), q(group_col).asc_nulls_first()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
