@@ -187,3 +187,17 @@ def recommend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts.unpersist()
     cat.unpersist()
     return spark.createDataFrame(specs, "position int, chart_type string, x string, y string, size string")
+
+
+VIOLIN_DENSITY_SQL = f"""
+WITH v AS (SELECT sales_channel AS g, CASE WHEN isnan(customer_satisfaction) THEN NULL ELSE customer_satisfaction END AS v
+           FROM shop_orders WHERE sales_channel IS NOT NULL),
+v2 AS (SELECT * FROM v WHERE v IS NOT NULL),
+s AS (SELECT g, count(*) AS n, stddev_samp(v) AS sd, min(v) AS lo, max(v) AS hi,
+        quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr FROM v2 GROUP BY g),
+b AS (SELECT *, 0.9 * (CASE WHEN iqr > 0 THEN least(sd, iqr / 1.34) ELSE sd END) * pow(n, -0.2) AS h FROM s WHERE n >= 2 AND sd > 0),
+grid AS (SELECT b.*, p.point, lo + p.point * (hi - lo) / 99 AS x FROM b, range(0, 100) p(point))
+SELECT grid.g AS sales_channel, CAST(grid.point AS INTEGER) AS point, grid.x,
+  avg(exp(-pow((grid.x - v2.v) / grid.h, 2) / 2) / (grid.h * sqrt(2 * pi()))) AS density
+FROM grid JOIN v2 ON grid.g = v2.g GROUP BY grid.g, grid.point, grid.x
+"""

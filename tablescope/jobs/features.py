@@ -89,3 +89,42 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = numeric_columns(df)
     growth = K.kpi_growth(df, measures, "order_date", ORDER_ROW_ORDER)
     return K.kpi_summary(df, measures, growth, 6)
+
+
+def _buckets_sql() -> str:
+    cols = ("annual_salary", "performance_score")
+    edges = ", ".join(
+        f"(SELECT CASE WHEN count(DISTINCT v) > 10 THEN quantile_cont(v, [0.0, 0.25, 0.5, 0.75, 1.0]) END FROM "
+        f"(SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM staff)) AS e_{c}" for c in cols)
+    buckets = ", ".join(
+        f"CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL WHEN {c} <= e_{c}[2] THEN 'Low' WHEN {c} <= e_{c}[3] THEN 'Medium' "
+        f"WHEN {c} <= e_{c}[4] THEN 'High' ELSE 'Very High' END AS {c}_bucket" for c in cols)
+    return f"WITH e AS (SELECT {edges}) SELECT employee_id, {buckets} FROM staff, e"
+
+
+QUARTILE_BUCKETS_SQL = _buckets_sql()
+
+
+def _kpi_summary_sql() -> str:
+    cols = ["unit_price", "quantity", "discount_pct", "revenue", "customer_satisfaction"]
+    cards = []
+    for i, c in enumerate(cols):
+        v = f"CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END"
+        cards.append(f"SELECT {2 * i} AS k, 'Total {c}' AS name, '{c}' AS column_name, 'sum' AS aggregation, "
+                     f"round(sum({v}), 2) AS value, count({v}) AS n FROM shop_orders")
+        cards.append(f"SELECT {2 * i + 1}, 'Average {c}', '{c}', 'mean', round(avg({v}), 2), count({v}) FROM shop_orders")
+    label = ("CASE WHEN abs(value) >= 1e9 THEN printf('%.2fB', value / 1e9) WHEN abs(value) >= 1e6 THEN printf('%.2fM', value / 1e6) "
+             "WHEN abs(value) >= 1e3 THEN printf('%.2fK', value / 1e3) ELSE format('{:,.2f}', value) END")
+    return f"""
+WITH c AS ({" UNION ALL ".join(cards)}),
+kept AS (SELECT * FROM c WHERE n > 0 ORDER BY k LIMIT 6),
+g AS ({KPI_GROWTH_SQL}),
+allc AS (SELECT k, name, column_name, aggregation, value, {label} AS label FROM kept
+         UNION ALL SELECT 10000, 'Total Records', NULL, 'count', CAST(count(*) AS DOUBLE), format('{{:,}}', count(*)) FROM shop_orders)
+SELECT CAST(row_number() OVER (ORDER BY k) AS INTEGER) AS position, allc.name, allc.column_name, allc.aggregation, allc.value,
+  allc.label, CASE WHEN allc.aggregation = 'sum' THEN g.trend END AS trend, CASE WHEN allc.aggregation = 'sum' THEN g.growth END AS delta
+FROM allc LEFT JOIN g ON allc.column_name = g.column_name
+"""
+
+
+KPI_SUMMARY_SQL = _kpi_summary_sql()
