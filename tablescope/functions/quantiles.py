@@ -23,12 +23,13 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """(group..., column_name, ordinal, v) with one row per non-null value, v as double."""
+    """(group..., column_name, ordinal, v) with one row per non-null value, v as double
+    (text that is not a number counts as missing)."""
     if not columns:
         raise ValueError("no columns given")
     stack = F.explode(
         F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("ordinal"), q(c).cast("double").alias("v"))
+            F.struct(F.lit(c).alias("column_name"), F.lit(i).alias("ordinal"), q(c).try_cast("double").alias("v"))
             for i, c in enumerate(columns)
         ])
     ).alias("s")
