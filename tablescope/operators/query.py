@@ -285,16 +285,36 @@ def answer_intents(df: DataFrame, routed: DataFrame, order_by: Sequence[str], ta
     specs = [tuple(r) for r in routed.where(F.col("route").isin("top_groups", "grouped_aggregate"))
              .select("group_by", "column_name").distinct().collect()]
     if specs:
-        long = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("spec"), q(g).cast("string").alias("key"), q(c).try_cast("double").alias("v"),
-                     q(c).isNotNull().alias("nn"))
-            for i, (g, c) in enumerate(specs)])).alias("s")).select("s.*").where(F.col("key").isNotNull())
-        aggs = long.groupBy("spec", "key").agg(
-            F.coalesce(F.sum("v"), F.lit(0.0)).alias("sum"), F.avg("v").alias("mean"), F.min("v").alias("min"),
-            F.max("v").alias("max"), F.count_if("nn").cast("double").alias("count"))
-        med = exact_quantiles_long(long.where(F.col("v").isNotNull()), ["spec", "key"], [0.5]).select(
-            "spec", "key", F.col("value").alias("median"))
-        aggs = aggs.join(med, ["spec", "key"], "left")
+        # One grouped aggregate per distinct group-by column (bounded by the schema), each over only
+        # the value columns asked with it; the small results are unpivoted to one row per spec and key.
+        by_group: dict[str, list[tuple[int, str]]] = {}
+        for i, (g, c) in enumerate(specs):
+            by_group.setdefault(g, []).append((i, c))
+        asked_median = {tuple(r) for r in routed.where(
+            F.col("route").isin("top_groups", "grouped_aggregate") & (F.col("agg") == "median")).select(
+            "group_by", "column_name").distinct().collect()}
+        frames = []
+        for g, items in by_group.items():
+            src = df.where(q(g).isNotNull())
+            wide = src.groupBy(q(g).cast("string").alias("key")).agg(*[a for i, c in items for a in (
+                F.coalesce(F.sum(q(c).try_cast("double")), F.lit(0.0)).alias(f"s{i}"), F.avg(q(c).try_cast("double")).alias(f"m{i}"),
+                F.min(q(c).try_cast("double")).alias(f"lo{i}"), F.max(q(c).try_cast("double")).alias(f"hi{i}"),
+                F.count(q(c)).cast("double").alias(f"n{i}"))])
+            frames.append(wide.select("key", F.inline(F.array(*[F.struct(
+                F.lit(i).alias("spec"), F.col(f"s{i}").alias("sum"), F.col(f"m{i}").alias("mean"), F.col(f"lo{i}").alias("min"),
+                F.col(f"hi{i}").alias("max"), F.col(f"n{i}").alias("count")) for i, c in items]))))
+            meds = [(i, c) for i, c in items if (g, c) in asked_median]
+            if meds:
+                qs = exact_quantiles(src, [c for _, c in meds], [0.5], [g])
+                spec_of = F.create_map(*[x for i, c in meds for x in (F.lit(c), F.lit(i))])
+                frames_med = qs.select(q(g).cast("string").alias("key"), spec_of[F.col("column_name")].alias("spec"),
+                                       F.col("value").alias("median"))
+                frames[-1] = frames[-1].join(frames_med, ["key", "spec"], "left")
+            else:
+                frames[-1] = frames[-1].withColumn("median", F.lit(None).cast("double"))
+        aggs = frames[0]
+        for fr in frames[1:]:
+            aggs = aggs.unionByName(fr)
         spec_map = spark.createDataFrame([(i, g, c) for i, (g, c) in enumerate(specs)], "spec int, group_by string, column_name string")
         asked = routed.where(F.col("route").isin("top_groups", "grouped_aggregate")).join(
             F.broadcast(spec_map), ["group_by", "column_name"])
@@ -331,26 +351,37 @@ def answer_intents(df: DataFrame, routed: DataFrame, order_by: Sequence[str], ta
             "intent_id", F.col("rank").cast("int").alias("rank"), F.col("val").alias("label"),
             F.col("cnt").cast("double").alias("value"), F.lit(None).cast("string").alias("text")))
 
-    # Scalar aggregates, descriptions and pair correlations: one small result per distinct spec.
+    # Scalar aggregates, descriptions and pair correlations: each batched over the distinct specs asked.
     small = []
-    for c, a in _specs(routed, "scalar_aggregate", ["column_name", "agg"]):
-        small.append(scalar_aggregate(df, c, a).select(F.lit("scalar_aggregate").alias("route"), F.lit(c).alias("column_name"),
-                                                         F.lit(a).alias("agg"), F.lit(None).cast("string").alias("group_by"),
-                                                         F.lit(1).alias("rank"), F.col("agg").alias("label"), "value",
-                                                         F.lit(None).cast("string").alias("text")))
-    for (c,) in _specs(routed, "describe_column", ["column_name"]):
-        d = describe_column(df, c)
-        small.append(d.select(F.lit("describe_column").alias("route"), F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("agg"),
-                              F.lit(None).cast("string").alias("group_by"),
-                              F.row_number().over(Window.orderBy(F.monotonically_increasing_id())).alias("rank"),
+    scal = _specs(routed, "scalar_aggregate", ["column_name", "agg"])
+    if scal:
+        sa = scalar_answers(df, scal)
+        small.append(sa.select(F.lit("scalar_aggregate").alias("route"), "column_name", "agg",
+                               F.lit(None).cast("string").alias("group_by"), F.lit(1).alias("rank"),
+                               F.col("agg").alias("label"), "value", F.lit(None).cast("string").alias("text")))
+    desc = [c for (c,) in _specs(routed, "describe_column", ["column_name"])]
+    if desc:
+        d = describe_columns(df, desc)
+        order = F.create_map(*[x for i, st in enumerate(["count", "mean", "std", "min", "25%", "50%", "75%", "max", "unique", "top", "freq"])
+                               for x in (F.lit(st), F.lit(i))])
+        w = Window.partitionBy("column_name").orderBy(order[F.col("statistic")])
+        small.append(d.select(F.lit("describe_column").alias("route"), "column_name", F.lit(None).cast("string").alias("agg"),
+                              F.lit(None).cast("string").alias("group_by"), F.row_number().over(w).alias("rank"),
                               F.col("statistic").alias("label"), "value", F.col("text_value").alias("text")))
-    for c, g in _specs(routed, "pair_correlation", ["column_name", "group_by"]):
-        from tablescope.operators.correlation import pair_correlation
-
-        small.append(pair_correlation(df, c, g).select(
-            F.lit("pair_correlation").alias("route"), F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("agg"),
-            F.lit(g).alias("group_by"), F.lit(1).alias("rank"), F.lit("correlation").alias("label"),
-            F.col("correlation").alias("value"), F.lit(None).cast("string").alias("text")))
+    pairs = _specs(routed, "pair_correlation", ["column_name", "group_by"])
+    if pairs:
+        from tablescope.operators.correlation import pearson_long
+
+        cols = sorted({c for p_ in pairs for c in p_})
+        pl = pearson_long(df, cols)
+        both = pl.unionByName(pl.select(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"),
+                                        F.col("b_ord").alias("a_ord"), F.col("a_ord").alias("b_ord"), "n", "correlation"))
+        wanted = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
+        pc = wanted.join(both, ["column_a", "column_b"], "left").dropDuplicates(["column_a", "column_b"])
+        small.append(pc.select(F.lit("pair_correlation").alias("route"), F.col("column_a").alias("column_name"),
+                               F.lit(None).cast("string").alias("agg"), F.col("column_b").alias("group_by"), F.lit(1).alias("rank"),
+                               F.lit("correlation").alias("label"), F.col("correlation").alias("value"),
+                               F.lit(None).cast("string").alias("text")))
     if small:
         u = small[0]
         for x in small[1:]:
@@ -373,3 +404,95 @@ def answer_intents(df: DataFrame, routed: DataFrame, order_by: Sequence[str], ta
     for p_ in parts[1:]:
         out = out.unionByName(p_)
     return out
+
+
+def _micros(c: str) -> F.Column:
+    """Microseconds since the epoch of a datetime column's wall-clock value."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            q(c).cast("timestamp_ntz")).cast("double")
+
+
+def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """:func:`describe_column` for several columns at once: one moments pass and one quantile pass
+    for the numeric and datetime columns, one value-count table for the others."""
+    from tablescope.operators.catalog import value_counts
+
+    spark = df.sparkSession
+    cols = list(dict.fromkeys(columns))
+    nums = [c for c in cols if is_numeric(df.schema[c].dataType)]
+    dates = [c for c in cols if is_datetime(df.schema[c].dataType)]
+    others = [c for c in cols if c not in nums and c not in dates]
+    parts = []
+    measured = nums + dates
+    if measured:
+        proj = df.select(*[q(c).cast("double").alias(f"_c{i}") if c in nums else _micros(c).alias(f"_c{i}")
+                           for i, c in enumerate(measured)])
+        names = [f"_c{i}" for i in range(len(measured))]
+        mom = proj.agg(*[agg for n in names for agg in (
+            F.count(n).cast("double").alias(f"{n}_count"), F.avg(n).alias(f"{n}_mean"), F.stddev_samp(n).alias(f"{n}_std"),
+            F.min(n).alias(f"{n}_min"), F.max(n).alias(f"{n}_max"))])
+        qs = exact_quantiles(proj, names, [0.25, 0.5, 0.75]).select("column_name", "prob_index", "value")
+        qs = qs.groupBy().agg(*[F.max(F.when((F.col("column_name") == n) & (F.col("prob_index") == k), F.col("value"))).alias(f"{n}_q{k}")
+                                for n in names for k in range(3)])
+        from tablescope.operators.catalog import one_row
+
+        wide = one_row(mom, qs)
+        items = []
+        for i, c in enumerate(measured):
+            n = f"_c{i}"
+            stats = [("count", f"{n}_count"), ("mean", f"{n}_mean"), ("std", f"{n}_std"), ("min", f"{n}_min"),
+                     ("25%", f"{n}_q0"), ("50%", f"{n}_q1"), ("75%", f"{n}_q2"), ("max", f"{n}_max")]
+            if c in dates:
+                stats = [s for s in stats if s[0] != "std"]
+            for k, (label, col) in enumerate(stats):
+                if c in nums or label == "count":
+                    val, text = F.round(F.col(col), 4), F.lit(None).cast("string")
+                else:
+                    ts = F.timestamp_add("MICROSECOND", F.round(F.col(col)).cast("long"),
+                                         F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+                    val, text = F.lit(None).cast("double"), as_text(ts, T.TimestampNTZType())
+                items.append(F.struct(F.lit(c).alias("column_name"), F.lit(label).alias("statistic"),
+                                      val.alias("value"), text.alias("text_value")))
+        parts.append(wide.select(F.inline(F.array(*items))))
+    if others:
+        vc = value_counts(df, others).where(F.col("value").isNotNull())
+        per = vc.groupBy("column_name").agg(F.sum("cnt").alias("count"), F.count(F.lit(1)).alias("unique"),
+                                            F.max("cnt").alias("freq"))
+        top = vc.join(per.select("column_name", "freq"), "column_name").where(F.col("cnt") == F.col("freq")).groupBy(
+            "column_name").agg(F.min("value").alias("top"))
+        names = spark.createDataFrame([(c,) for c in others], "column_name string")
+        j = names.join(per, "column_name", "left").join(top, "column_name", "left")
+        parts.append(j.select("column_name", F.inline(F.array(
+            F.struct(F.lit("count").alias("statistic"), F.coalesce(F.col("count"), F.lit(0)).cast("double").alias("value"),
+                     F.lit(None).cast("string").alias("text_value")),
+            F.struct(F.lit("unique").alias("statistic"), F.coalesce(F.col("unique"), F.lit(0)).cast("double").alias("value"),
+                     F.lit(None).cast("string").alias("text_value")),
+            F.struct(F.lit("top").alias("statistic"), F.lit(None).cast("double").alias("value"), F.col("top").alias("text_value")),
+            F.struct(F.lit("freq").alias("statistic"), F.col("freq").cast("double").alias("value"),
+                     F.lit(None).cast("string").alias("text_value")),
+        ))))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
+
+
+def scalar_answers(df: DataFrame, specs: Sequence[tuple[str, str]]) -> DataFrame:
+    """(column_name, agg, value) for many (column, aggregate) specs: one aggregate pass and one
+    quantile pass for all the medians."""
+    plain = [(c, a) for c, a in specs if a != "median"]
+    medians = sorted({c for c, a in specs if a == "median"})
+    parts = []
+    if plain:
+        wide = df.agg(*[_agg_expr(c, a).alias(f"_a{i}") for i, (c, a) in enumerate(plain)])
+        parts.append(wide.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(a).alias("agg"), F.round(F.col(f"_a{i}"), 4).alias("value"))
+            for i, (c, a) in enumerate(plain)]))))
+    if medians:
+        qs = exact_quantiles(df, medians, [0.5]).select("column_name", F.lit("median").alias("agg"), F.round("value", 4).alias("value"))
+        names = df.sparkSession.createDataFrame([(c, "median") for c in medians], "column_name string, agg string")
+        parts.append(names.join(qs, ["column_name", "agg"], "left"))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
