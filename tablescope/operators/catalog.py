@@ -27,11 +27,13 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     """(ordinal, column_name, value, cnt): counts of each value of each column, null included.
 
     ``value`` is the value cast to text, so values compare exactly as stored
-    (case and white space matter). ``ordinal`` is the stored position.
+    (case and white space matter). ``ordinal`` is the stored position. Each column is
+    counted by its own aggregate over a scan that reads only that column; the results are
+    unioned, which keeps every generated aggregate small.
     """
     names = [f.name for f in df.schema.fields]
     columns = list(columns) if columns is not None else names
-    items = []
+    parts = []
     for c in columns:
         dt = df.schema[c].dataType
         if isinstance(dt, T.MapType):
@@ -40,9 +42,12 @@ def value_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
             text = F.to_json(q(c))
         else:
             text = q(c).cast("string")
-        items.append(F.struct(F.lit(names.index(c)).alias("ordinal"), F.lit(c).alias("column_name"), text.alias("value")))
-    long = df.select(F.explode(F.array(*items)).alias("s")).select("s.*")
-    return long.groupBy("ordinal", "column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+        counted = df.groupBy(text.alias("value")).agg(F.count(F.lit(1)).alias("cnt"))
+        parts.append(counted.select(F.lit(names.index(c)).alias("ordinal"), F.lit(c).alias("column_name"), "value", "cnt"))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out
 
 
 def _schema_frame(df: DataFrame) -> DataFrame:
