@@ -149,3 +149,39 @@ SELECT 'unit_price' AS column_a, 'revenue' AS column_b,
 FROM v
 """
 
+
+
+def _ts_text(expr: str) -> str:
+    ts = f"make_timestamp(CAST(round({expr}) AS BIGINT))"
+    return f"regexp_replace(strftime({ts}, '%Y-%m-%dT%H:%M:%S.%f'), '\\.000000$', '')"
+
+
+DESCRIBE_COLUMN_SQL = f"""
+WITH r AS (SELECT CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS v FROM shop_orders),
+rs AS (SELECT count(v) AS c, avg(v) AS m, stddev_samp(v) AS s, min(v) AS lo, quantile_cont(v, 0.25) AS q1,
+         quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3, max(v) AS hi FROM r),
+l AS (SELECT CAST(epoch_us(loaded_at) AS DOUBLE) AS v FROM shop_orders),
+ls AS (SELECT count(v) AS c, avg(v) AS m, min(v) AS lo, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2,
+         quantile_cont(v, 0.75) AS q3, max(v) AS hi FROM l),
+g AS (SELECT region, count(*) AS n FROM shop_orders WHERE region IS NOT NULL GROUP BY region),
+gs AS (SELECT sum(n) AS c, count(*) AS u, max(n) AS f, (SELECT min(region) FROM g WHERE n = (SELECT max(n) FROM g)) AS t FROM g)
+SELECT 'revenue' AS column_name, 'count' AS statistic, CAST(c AS DOUBLE) AS value, CAST(NULL AS VARCHAR) AS text_value FROM rs
+UNION ALL SELECT 'revenue', 'mean', round(m, 4), NULL FROM rs
+UNION ALL SELECT 'revenue', 'std', round(s, 4), NULL FROM rs
+UNION ALL SELECT 'revenue', 'min', round(lo, 4), NULL FROM rs
+UNION ALL SELECT 'revenue', '25%', round(q1, 4), NULL FROM rs
+UNION ALL SELECT 'revenue', '50%', round(q2, 4), NULL FROM rs
+UNION ALL SELECT 'revenue', '75%', round(q3, 4), NULL FROM rs
+UNION ALL SELECT 'revenue', 'max', round(hi, 4), NULL FROM rs
+UNION ALL SELECT 'loaded_at', 'count', CAST(c AS DOUBLE), NULL FROM ls
+UNION ALL SELECT 'loaded_at', 'mean', NULL, {_ts_text('m')} FROM ls
+UNION ALL SELECT 'loaded_at', 'min', NULL, {_ts_text('lo')} FROM ls
+UNION ALL SELECT 'loaded_at', '25%', NULL, {_ts_text('q1')} FROM ls
+UNION ALL SELECT 'loaded_at', '50%', NULL, {_ts_text('q2')} FROM ls
+UNION ALL SELECT 'loaded_at', '75%', NULL, {_ts_text('q3')} FROM ls
+UNION ALL SELECT 'loaded_at', 'max', NULL, {_ts_text('hi')} FROM ls
+UNION ALL SELECT 'region', 'count', CAST(c AS DOUBLE), NULL FROM gs
+UNION ALL SELECT 'region', 'unique', CAST(u AS DOUBLE), NULL FROM gs
+UNION ALL SELECT 'region', 'top', NULL, t FROM gs
+UNION ALL SELECT 'region', 'freq', CAST(f AS DOUBLE), NULL FROM gs
+"""
