@@ -29,3 +29,19 @@ FROM f
 def list_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each upload offers: its format, and the sheet or table name it stands for."""
     return U.list_source_tables(table(spark, data_dir, UPLOADS))
+
+
+READ_PARQUET_FILES_SQL = """
+SELECT 'shop_orders' AS table_name, count(*) AS n_rows, 20 AS n_columns,
+  ['order_id', 'order_date', 'loaded_at', 'customer_id', 'customer_email', 'region', 'store_code', 'product_category',
+   'sales_channel', 'unit_price', 'quantity', 'discount_pct', 'revenue', 'list_price', 'customer_satisfaction', 'is_gift',
+   'phone', 'comment', 'row_uuid', 'feed'] AS column_names FROM shop_orders
+UNION ALL SELECT 'staff', count(*), 14,
+  ['employee_id', 'full_name_hash', 'department', 'job_level', 'location', 'hire_date', 'termination_date', 'annual_salary',
+   'performance_score', 'is_remote', 'work_email', 'phone_number', 'manager_id', 'skills'] FROM staff
+UNION ALL SELECT 'stores', count(*), 11,
+  ['store_id', 'store_code', 'city', 'region', 'latitude', 'longitude', 'opened_on', 'closed_on', 'floor_sqft',
+   'manager_email', 'is_flagship'] FROM stores
+UNION ALL SELECT 'weekly_demand', count(*), 7,
+  ['series_id', 'store_id', 'sku', 'period_date', 'units', 'net_sales', 'reported_at'] FROM weekly_demand
+"""
