@@ -1,7 +1,6 @@
 """Materialize an intermediate result as a written table in the shared checkpoint folder.
 
-The input is persisted first so the plan runs once (range-partition sampling and the write
-both read the cached rows), then written as Parquet and read back. The returned DataFrame
+The input is written as Parquet and read back. The returned DataFrame
 depends only on the written files: its lineage is cut, and partition-dependent columns
 (such as a range partition id) stay fixed if a later task is retried or an executor is lost.
 """
@@ -16,9 +15,17 @@ from pyspark.sql import DataFrame
 from tablescope.session import output_path
 
 
-def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+def stage(df: DataFrame, label: str = "stage", sampled: bool = True) -> DataFrame:
+    """``df`` as a written table.
+
+    ``sampled`` says that the plan range-partitions rows by a costly expression: it is then
+    persisted while it is written, because sampling the ranges would run it a second time.
+    """
     spark = df.sparkSession
     path = output_path(spark, "staged", f"{label}-{uuid.uuid4().hex}")
+    if not sampled:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cached.write.mode("overwrite").parquet(path)
