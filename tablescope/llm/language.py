@@ -46,6 +46,12 @@ def _folded(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return letters[keep], row[keep]
 
 
+def _words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Words of each row, counted by the spaces and line ends between them."""
+    gaps = np.append(0, np.cumsum((data == 32) | (data == 10), dtype=np.int32))
+    return np.where(np.diff(starts) > 0, np.diff(gaps[starts]) + 1, 0).astype(np.int64)
+
+
 def _automaton(symbols: list[int], width: int) -> np.ndarray:
     """Transitions of the suffix automaton of a sequence; state 0 is the start, -1 means no such substring."""
     links, lengths, steps, last = [-1], [0], [{}], 0
@@ -160,14 +166,13 @@ def predict(spark: SparkSession, model: LanguageModel, text: str = "text") -> Co
     @F.arrow_udf("struct<lang:string,score:double,bits:double,words:bigint>")
     def languages(texts: pa.Array) -> pa.Array:
         data, starts = text_bytes(texts)
+        words = np.concatenate([np.zeros(0, np.int64), *(_words(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]) for a, b in row_runs(starts))])
         parts = [sent.value.bits_per_letter(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]) for a, b in row_runs(starts, 1 << 19)]
         bits = np.concatenate(parts) if parts else np.zeros((0, 1))
         best, least = bits.argmin(axis=1), bits.min(axis=1)
         known = np.isfinite(least)
         with np.errstate(invalid="ignore"):
             score = np.where(known, 1 / np.exp2(8 * (least[:, None] - bits)).sum(axis=1), 0.0)
-        spaces = np.append(0, np.cumsum((data == 32) | (data == 10)))
-        words = np.where(np.diff(starts) > 0, np.diff(spaces[starts]) + 1, 0)
         names = np.array([*sent.value.languages, UNDETERMINED], object)[np.where(known, best, -1)]
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score), pa.array(np.where(known, least, 0.0)), pa.array(words)], ["lang", "score", "bits", "words"])
 

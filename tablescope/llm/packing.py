@@ -17,52 +17,35 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 WINDOW = 2048
 END_TOKEN = 1
-BLOCK_TOKENS = 16 << 20
+BLOCK_TOKENS = 8 << 20
 PIECES = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: How the byte-level vocabulary splits a text before it merges bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class WordTokenizer:
-    """Token ids of whole texts, remembering the ids of each distinct word.
-
-    The byte-level vocabulary splits a text into words before it merges bytes, so the ids of a
-    text are those of its words in order. Texts that spell out a special token go to the
-    tokenizer whole.
-    """
-
-    REMEMBERED = 400_000
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def ids(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.special):
-            return np.frombuffer(self._encode(text), np.uint32)
-        words, known = _WORDS.findall(text), self.known
-        if len(known) > self.REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = self._encode(word)
-        return np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
+@cache
+def load_encoder(path: str) -> tiktoken.Encoding:
+    """An encoder with the vocabulary of a byte-level tokenizer file; it gives the same ids several times faster."""
+    tokenizer = Tokenizer.from_file(path)
+    special = {token.content: key for key, token in tokenizer.get_added_tokens_decoder().items()}
+    # the file spells bytes as characters: printable ones as themselves, the others from 256 upwards
+    printable = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    spelled = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
+    ranks = {bytes(spelled[c] for c in word): key for word, key in tokenizer.get_vocab(with_added_tokens=False).items() if word not in special}
+    return tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 def fill_counts(histogram: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
@@ -155,9 +138,6 @@ def _packed(docs: list[tuple[int, np.ndarray]], sequence: int, window: int) -> t
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names), sequence + int(rows[:, 3].max(initial=-1)) + 1
 
 
-_TOKENIZERS: dict[str, WordTokenizer] = {}
-
-
 def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
     """One row per piece of a document in a sequence of at most ``window`` tokens (a power of two).
 
@@ -168,13 +148,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
         raise ValueError("the window must be a power of two")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer not in _TOKENIZERS:
-            _TOKENIZERS[tokenizer] = WordTokenizer(tokenizer)
-        words, sequence = _TOKENIZERS[tokenizer], TaskContext.get().partitionId() << 40
+        encoder, sequence = load_encoder(tokenizer), TaskContext.get().partitionId() << 40
         waiting, held = [], 0
         for batch in batches:
             for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                waiting.append((key, np.append(words.ids(value.as_py() or ""), np.uint32(END_TOKEN))))
+                waiting.append((key, np.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all"), np.uint32(END_TOKEN))))
                 held += len(waiting[-1][1])
                 if held >= block_tokens:
                     done, sequence = _packed(waiting, sequence, window)

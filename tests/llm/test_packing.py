@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tablescope.llm.packing import WordTokenizer, pack, pack_documents, packing_report
+from tablescope.llm.packing import load_encoder, pack, pack_documents, packing_report
 
 ODD = ["it's  we'll'd ''s", " \n\n  a\t b \n", "x² ½ Ⅷ 12٣", "<|endoftext|> a", "漢字 é́   \x1c z\x85", "THE 'S 's", "🙂🙂 ok…", "a" * 3000, "\r\n"]
 
@@ -19,12 +19,12 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_word_ids_equal_the_tokenizer(tokenizer_path):
+def test_ids_equal_the_tokenizer(tokenizer_path):
     draw = random.Random(1)
-    words, plain = WordTokenizer(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    encoder, plain = load_encoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
     texts = ODD + ["".join(draw.choice(["a", "É", "'", "s", "ll", " ", "  ", "\n", "\t", "7", "²", "!", "　", "\x1d"]) for _ in range(20)) for _ in range(3000)]
     for text in texts:
-        assert words.ids(text).tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encoder.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 @pytest.mark.parametrize("seed", range(4))
