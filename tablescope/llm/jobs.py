@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.llm import decontamination, language, packing, private_data, simhash, urls
+from tablescope.llm import decontamination, html_text, language, packing, private_data, quality, simhash, substrings, urls, vectors
 from tablescope.session import ship_package
 from tablescope.sources.tables import load
 
@@ -14,6 +14,27 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load(spark, data_dir, name)
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur again somewhere."""
+    return substrings.remove_repeats(_table(spark, data_dir, "documents"))
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well every document fits a language model of the documents labelled good and harmless."""
+    trusted = _table(spark, data_dir, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0")
+    return quality.judge_quality(_table(spark, data_dir, "documents"), trusted)
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_articles(_table(spark, data_dir, "pages"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with nearly the same direction."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
 def find_test_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is verbatim text of the benchmark."""
     return decontamination.contamination_report(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
