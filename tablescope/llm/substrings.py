@@ -136,7 +136,8 @@ def repeated_marks(docs: DataFrame, length: int, batches: int) -> tuple[DataFram
     suffixes = stage(sample, "sampled_suffixes", sampled=False)
     family = SuffixFamily()
     repeated = [family.add(suffixes.filter(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == k)) for k in range(batches)]
-    repeated = reduce(DataFrame.union, repeated).distinct()
+    # written, so that joins with a very common beginning or block can be split by Spark
+    repeated = stage(reduce(DataFrame.union, repeated).distinct(), "repeated_beginnings", sampled=False)
     wanted = suffixes.join(repeated, "begins").groupBy("doc_id").agg(F.collect_list(F.struct("at", "first", "last")).alias("suffixes"))
     texts = stage(docs.join(wanted, "doc_id"), "repeating_texts", sampled=False)
 
@@ -155,6 +156,7 @@ def repeated_marks(docs: DataFrame, length: int, batches: int) -> tuple[DataFram
     some = strings.join(again, ["shared", "place", "string"]).groupBy("shared", "whole").agg(F.bit_or(place).alias("places"))
     every = variants.filter("n > 1").select("shared", "whole", F.lit((1 << STEP) - 1).cast("long").alias("places"))
     places = every.union(some).groupBy("shared", "whole").agg(F.bit_or("places").alias("places"))
+    places = stage(places, "repeated_strings", sampled=False)
     marks = blocks.join(places, ["shared", "whole"]).groupBy("doc_id").agg(F.collect_list(F.struct("top", "places")).alias("marks"))
     return texts.select("doc_id", "text"), marks
 
