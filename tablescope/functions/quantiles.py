@@ -2,18 +2,17 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one task, which
 does not survive a high-cardinality column of billions of rows. Here a first pass takes
-``percentile_approx`` just below and above each wanted rank; a second pass counts the
-values under the lower bracket and collects only the values inside the bracket (a few
-multiples of n / accuracy per quantile), from which the exact order statistics are read.
-Brackets that miss (possible only for tiny inputs or pathological sketches) are
-recomputed with the exact ``percentile`` aggregate on just those groups.
+``percentile_approx`` just below and above each wanted rank. A second pass counts the rows of
+each value between the two, and all rows below as one, before they are shuffled. Running counts
+in value order then tell which values hold the wanted ranks. A value that most rows share is
+one counted row, and no values are gathered into arrays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import q
@@ -49,9 +48,11 @@ def exact_quantiles_long(
     """
     probs = [float(p) for p in probs]
     keys = list(keys)
-    eps = 3.0 / accuracy
+    # The estimates are off by at most n / accuracy ranks; up to ``accuracy`` rows, all values are counted.
+    eps = 5.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
     hi_p = [min(1.0, p + eps) for p in probs]
+    few = F.col("n") <= accuracy
     stats = values.groupBy(*keys).agg(
         F.count("v").alias("n"),
         F.min("v").alias("vmin"),
@@ -65,8 +66,8 @@ def exact_quantiles_long(
             F.struct(
                 F.lit(i).alias("prob_index"),
                 F.lit(p).alias("prob"),
-                (F.when(F.lit(lo_p[i]) == 0.0, F.col("vmin")).otherwise(F.col("approx")[i])).alias("lo"),
-                (F.when(F.lit(hi_p[i]) == 1.0, F.col("vmax")).otherwise(F.col("approx")[k + i])).alias("hi"),
+                (F.when(few | F.lit(lo_p[i] == 0.0), F.col("vmin")).otherwise(F.col("approx")[i])).alias("lo"),
+                (F.when(few | F.lit(hi_p[i] == 1.0), F.col("vmax")).otherwise(F.col("approx")[k + i])).alias("hi"),
             )
             for i, p in enumerate(probs)
         ])).alias("b"),
@@ -80,17 +81,17 @@ def exact_quantiles_long(
         # Grouped: broadcast only after checking how many groups there are.
         bounds = bounds.cache()
         small = F.broadcast(bounds) if bounds.count() <= BROADCAST_MAX_ROWS else bounds
-    joined = values.join(small, keys)
-    agg = joined.groupBy(*keys, "n", "prob_index", "prob", "pos", "k_lo", "k_hi").agg(
-        F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.sort_array(F.collect_list(F.when((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")), F.col("v")))).alias("bracket"),
+    ranks = [*keys, "n", "prob_index", "prob", "pos", "k_lo", "k_hi"]
+    # Rows below the bracket have no value here; they sort first, so running counts include them.
+    inside = F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("_value")
+    counts = values.join(small, keys).where("v <= hi").groupBy(*ranks, inside).agg(F.count(F.lit(1)).alias("_rows"))
+    in_order = Window.partitionBy(*keys, "prob_index").orderBy(F.col("_value").asc_nulls_first())
+    reached = counts.withColumn("_reached", F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    agg = reached.groupBy(*ranks).agg(
+        F.min(F.when(F.col("_reached") > F.col("k_lo"), F.struct(F.col("_reached"), F.col("_value"))))["_value"].alias("v_lo"),
+        F.min(F.when(F.col("_reached") > F.col("k_hi"), F.struct(F.col("_reached"), F.col("_value"))))["_value"].alias("v_hi"),
     )
-    i_lo = F.col("k_lo") - F.col("below")
-    i_hi = F.col("k_hi") - F.col("below")
-    size = F.size("bracket")
-    ok = (i_lo >= 0) & (i_hi < size)
-    v_lo = F.element_at("bracket", (i_lo + 1).cast("int"))
-    v_hi = F.element_at("bracket", (i_hi + 1).cast("int"))
+    v_lo, v_hi = F.col("v_lo"), F.col("v_hi")
     frac = F.col("pos") - F.col("k_lo")
     diff = v_hi - v_lo
     # Linear interpolation written the way NumPy does it, exact at the ends and the midpoint.
@@ -100,20 +101,9 @@ def exact_quantiles_long(
         .when(frac < 0.5, v_lo + diff * frac)
         .otherwise(v_hi - diff * (1 - frac))
     )
-    result = agg.select(*keys, "n", "prob_index", "prob", F.when(ok, value).alias("value"), ok.alias("ok"))
-    # Exact fallback for groups whose bracket missed; empty at runtime in the normal case,
-    # where adaptive execution drops the extra branch.
-    missed = result.where(~F.col("ok")).select(*keys).distinct()
-    exact = values.join(missed, keys).groupBy(*keys).agg(
-        F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("qs")
-    )
-    fixed = (
-        result.where(~F.col("ok")).drop("value").join(exact, keys)
-        .withColumn("value", F.col("qs")[F.col("prob_index")])
-        .drop("qs")
-    )
-    result = result.where(F.col("ok")).unionByName(fixed)
-    return result.drop("ok")
+    missed = F.raise_error(F.lit("a quantile lies outside its estimated bounds")).cast("double")
+    value = F.when(v_lo.isNotNull() & v_hi.isNotNull(), value).otherwise(missed)
+    return agg.select(*keys, "n", "prob_index", "prob", value.alias("value"))
 
 
 def exact_quantiles(
