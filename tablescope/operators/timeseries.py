@@ -183,9 +183,12 @@ def holt_winters_run(y: np.ndarray, m: int, alphas, betas, gammas):
     n_c = alphas.shape[0]
     first = y[:m].mean()
     second = y[m:2 * m].mean()
-    level = np.full(n_c, first)
-    trend = np.full(n_c, (second - first) / m)
-    season = np.tile(y[:m] - first, (n_c, 1))
+    slope = (second - first) / m
+    # The first season without its trend; the level starts at that season's end.
+    line = first + slope * (np.arange(m) - (m - 1) / 2)
+    level = np.full(n_c, line[-1])
+    trend = np.full(n_c, slope)
+    season = np.tile(y[:m] - line, (n_c, 1))
     sse = np.zeros(n_c)
     for t in range(m, len(y)):
         s = season[:, t % m]
