@@ -64,7 +64,7 @@ def _growth_sql() -> str:
         f"{_PARSED} AS t, loaded_at, row_uuid FROM shop_orders" for i, c in enumerate(cols))
     return f"""
 WITH l AS (SELECT * FROM ({long}) WHERE v IS NOT NULL AND t IS NOT NULL),
-r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY t, loaded_at, row_uuid) AS rn,
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY CAST(t AS DATE), loaded_at, row_uuid) AS rn,
              count(*) OVER (PARTITION BY column_name) AS n FROM l),
 s AS (SELECT column_name, max(n) AS n, sum(v) FILTER (WHERE rn <= n // 2) AS f, sum(v) FILTER (WHERE rn > n // 2) AS sec FROM r GROUP BY column_name),
 g AS (SELECT column_name, CAST(n AS BIGINT) AS n_rows, coalesce(f, 0) AS first_half_sum, coalesce(sec, 0) AS second_half_sum,

@@ -161,7 +161,7 @@ WITH r AS (SELECT CASE WHEN isnan(revenue) THEN NULL ELSE revenue END AS v FROM
 rs AS (SELECT count(v) AS c, avg(v) AS m, stddev_samp(v) AS s, min(v) AS lo, quantile_cont(v, 0.25) AS q1,
          quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3, max(v) AS hi FROM r),
 l AS (SELECT CAST(epoch_us(loaded_at) AS DOUBLE) AS v FROM shop_orders),
-ls AS (SELECT count(v) AS c, avg(v) AS m, min(v) AS lo, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2,
+ls AS (SELECT count(v) AS c, (2 * sum(CAST(v AS HUGEINT)) + count(v)) // (2 * count(v)) AS m, min(v) AS lo, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2,
          quantile_cont(v, 0.75) AS q3, max(v) AS hi FROM l),
 g AS (SELECT region, count(*) AS n FROM shop_orders WHERE region IS NOT NULL GROUP BY region),
 gs AS (SELECT sum(n) AS c, count(*) AS u, max(n) AS f, (SELECT min(region) FROM g WHERE n = (SELECT max(n) FROM g)) AS t FROM g)

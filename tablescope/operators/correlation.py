@@ -175,18 +175,13 @@ def spearman_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> Dat
     ra = ranks.where("side = 0").select("pair", F.col("v").alias("a"), F.col("rank").alias("ra"))
     rb = ranks.where("side = 1").select("pair", F.col("v").alias("b"), F.col("rank").alias("rb"))
     joined = grid.join(ra, ["pair", "a"]).join(rb, ["pair", "b"])
-    w = F.col("w").cast("double")
-    s = joined.groupBy("pair").agg(
-        F.sum(w).alias("n"), F.sum(w * F.col("ra")).alias("sx"), F.sum(w * F.col("rb")).alias("sy"),
-        F.sum(w * F.col("ra") * F.col("ra")).alias("sxx"), F.sum(w * F.col("rb") * F.col("rb")).alias("syy"),
-        F.sum(w * F.col("ra") * F.col("rb")).alias("sxy"),
-    )
-    cov = F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = F.col("n") * F.col("syy") - F.col("sy") * F.col("sy")
-    eps = 1e-9
-    r = F.when((F.col("n") >= 2) & (vx > eps * F.col("n") * F.col("sxx")) & (vy > eps * F.col("n") * F.col("syy")),
-               cov / F.sqrt(vx * vy))
+    # Average ranks have the mean (n + 1) / 2, so a deviation is exactly zero when all rows tie.
+    size = grid.groupBy("pair").agg(F.sum("w").alias("n"))
+    w, mean = F.col("w").cast("double"), (F.col("n") + 1) / 2
+    dx, dy = F.col("ra") - mean, F.col("rb") - mean
+    s = joined.join(F.broadcast(size), "pair").groupBy("pair").agg(
+        F.sum(w * dx * dx).alias("vx"), F.sum(w * dy * dy).alias("vy"), F.sum(w * dx * dy).alias("cov"))
+    r = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("cov") / F.sqrt("vx") / F.sqrt("vy"))
     r = F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))
     meta = df.sparkSession.createDataFrame(
         [(p, cols[i], cols[j], i, j) for p, (i, j) in enumerate(pairs)],
@@ -265,10 +260,10 @@ def kendall_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> Data
     cells = stage_cells(cells)
     # Tie counts.
     by_x = cells.groupBy("pair", "rx").agg(F.sum("w").alias("t")).groupBy("pair").agg(
-        F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n1"), F.sum("t").alias("n"), F.max("rx").alias("max_rx"))
+        F.sum(pairs_among("t")).alias("n1"), F.sum("t").alias("n"), F.max("rx").alias("max_rx"))
     by_y = cells.groupBy("pair", "ry").agg(F.sum("w").alias("t")).groupBy("pair").agg(
-        F.sum(F.col("t") * (F.col("t") - 1) / 2).alias("n2"))
-    by_xy = cells.groupBy("pair").agg(F.sum(F.col("w") * (F.col("w") - 1) / 2).alias("n3"))
+        F.sum(pairs_among("t")).alias("n2"))
+    by_xy = cells.groupBy("pair").agg(F.sum(pairs_among("w")).alias("n3"))
     # Merge-sort levels: one row per cell and level.
     max_levels = by_x.agg(F.max("max_rx")).first()[0] or 1
     n_levels = max(1, int(max_levels - 1).bit_length())
@@ -282,9 +277,9 @@ def kendall_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> Data
     )
     # Left weight at strictly larger ry: running sum in descending ry, minus the row itself.
     run = running_sum(per, ["pair", "lvl", "blk"], [F.col("ry").desc()], "lw", "cum")
-    disc = run.groupBy("pair").agg(F.sum(F.col("rw") * (F.col("cum") - F.col("lw"))).alias("nd"))
+    disc = run.groupBy("pair").agg(F.sum(F.col("rw").cast("double") * (F.col("cum") - F.col("lw"))).alias("nd"))
     stats = by_x.join(by_y, "pair").join(by_xy, "pair").join(disc, "pair", "left")
-    n0 = F.col("n") * (F.col("n") - 1) / 2
+    n0 = pairs_among("n")
     nd = F.coalesce(F.col("nd"), F.lit(0.0))
     nc = n0 - F.col("n1") - F.col("n2") + F.col("n3") - nd
     denom = (n0 - F.col("n1")) * (n0 - F.col("n2"))
@@ -297,6 +292,12 @@ def kendall_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> Data
     return F.broadcast(meta).join(stats.select("pair", F.round(tau, digits).alias("correlation")), "pair", "left").drop("pair")
 
 
+def pairs_among(count: str) -> F.Column:
+    """Pairs that ``count`` rows form, as a double: whole numbers would overflow above 3 billion rows."""
+    n = F.col(count).cast("double")
+    return n * (n - 1) / 2
+
+
 def stage_cells(cells: DataFrame) -> DataFrame:
     from tablescope.functions.staging import stage
 

@@ -56,7 +56,7 @@ def kpi_growth(df: DataFrame, measures: Sequence[str], date_col: str, order_by:
     ])).alias("s")).select("_t", "_day", *[F.col(c) for c in order_by], "s.column_name", "s.v").where(F.col("v").isNotNull())
     b = boundary.withColumnRenamed("column_name", "_bcol")
     on_day = rows.join(F.broadcast(b), (F.col("column_name") == F.col("_bcol")) & (F.col("_day") == F.col("_bday"))).drop("_bcol")
-    order = [F.col("column_name"), F.col("_t"), *[F.col(c) for c in order_by]]
+    order = [F.col("column_name"), *[F.col(c) for c in order_by]]
     numbered = global_positions(on_day, order, "_pos")
     first_pos = numbered.groupBy("column_name").agg(F.min("_pos").alias("_p0"))
     part = numbered.join(F.broadcast(first_pos), "column_name").where(

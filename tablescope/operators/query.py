@@ -137,7 +137,7 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
         src = df.select(as_num.alias("_v"))
         qs = exact_quantiles(src, ["_v"], [0.25, 0.5, 0.75])
         base = src.agg(
-            F.count("_v").cast("double").alias("count"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("std"),
+            F.count("_v").cast("double").alias("count"), (F.avg("_v") if is_numeric(dt) else exact_mean("_v")).alias("mean"), F.stddev_samp("_v").alias("std"),
             F.min("_v").alias("min"), F.max("_v").alias("max"),
         )
         qrow = qs.groupBy().agg(*[F.max(F.when(F.col("prob_index") == i, F.col("value"))).alias(nm)
@@ -406,6 +406,11 @@ def answer_intents(df: DataFrame, routed: DataFrame, order_by: Sequence[str], ta
     return out
 
 
+def exact_mean(micros: str) -> F.Column:
+    """Mean of whole microseconds; sums of doubles would depend on how the rows are split."""
+    return F.round(F.avg(F.col(micros).cast("decimal(20,0)"))).cast("double")
+
+
 def _micros(c: str) -> F.Column:
     """Microseconds since the epoch of a datetime column's wall-clock value."""
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
@@ -428,8 +433,8 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         proj = df.select(*[q(c).cast("double").alias(f"_c{i}") if c in nums else _micros(c).alias(f"_c{i}")
                            for i, c in enumerate(measured)])
         names = [f"_c{i}" for i in range(len(measured))]
-        mom = proj.agg(*[agg for n in names for agg in (
-            F.count(n).cast("double").alias(f"{n}_count"), F.avg(n).alias(f"{n}_mean"), F.stddev_samp(n).alias(f"{n}_std"),
+        mom = proj.agg(*[agg for n, c in zip(names, measured) for agg in (
+            F.count(n).cast("double").alias(f"{n}_count"), (F.avg(n) if c in nums else exact_mean(n)).alias(f"{n}_mean"), F.stddev_samp(n).alias(f"{n}_std"),
             F.min(n).alias(f"{n}_min"), F.max(n).alias(f"{n}_max"))])
         qs = exact_quantiles(proj, names, [0.25, 0.5, 0.75]).select("column_name", "prob_index", "value")
         qs = qs.groupBy().agg(*[F.max(F.when((F.col("column_name") == n) & (F.col("prob_index") == k), F.col("value"))).alias(f"{n}_q{k}")
