@@ -7,8 +7,9 @@ sequence and decides for each block whether it belongs to the article; menus, he
 sidebars, notices, adverts, forms and reader comments do not. It is trained on pages that ``training_pages`` builds
 from many layouts with invented words, so that it learns from structure.
 
-Scripts, styles and comments never become blocks. Character references are decoded, white space
-inside a block becomes one space. Null and empty pages, and pages without an article, give an
+Scripts, styles, comments and the insides of drawings, frames and controls never become blocks. A
+drawing, frame or control that is never closed hides only its own tag, not the page behind it.
+Character references are decoded, white space inside a block becomes one space. Null and empty pages, and pages without an article, give an
 empty text.
 """
 
@@ -18,6 +19,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from functools import cache, lru_cache
 
 import numpy as np
@@ -26,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"""
+    r"""<!--.*?(?:-->|\Z)|<(script|style)(?![^\s/>]).*?(?:</\1\s*>|\Z)"""
+    r"""|<(iframe|textarea)(?![^\s/>])(?:(?!<\2(?![^\s/>])).)*?</\2\s*>"""
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<[!?][^>]*>""",
     re.S | re.I,
 )
@@ -36,6 +39,8 @@ _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose end is implied by the next one of their kind.
 _IMPLIED = set("p li td th tr dt dd option".split())
+#: Elements whose inside is no text of the page.
+_HIDDEN = set("noscript template svg iframe textarea select".split())
 
 PATH, LAST, WORDS, MEASURES = 96, 24, 32, 6
 SIZE = PATH + LAST + WORDS + MEASURES
@@ -49,6 +54,26 @@ def _names(tag: str, attributes: str) -> list[int]:
     return [zlib.crc32(w.encode()) % PATH for w in (f"<{tag}", *words)]
 
 
+def _hidden_ends(tokens: list[re.Match]) -> dict[int, int]:
+    """For each tag that opens a hidden element, the place of the tag that closes it; unclosed ones are left out."""
+    ends, opened, waiting = {}, [], Counter()
+    for k, token in enumerate(tokens):
+        tag = (token[4] or "").lower()
+        if tag not in _HIDDEN:
+            continue
+        if not token[3]:
+            if tag != "svg" or not token[5].endswith("/"):
+                opened.append((tag, k))
+                waiting[tag] += 1
+        elif waiting[tag]:
+            name = ""
+            while name != tag:
+                name, start = opened.pop()
+                waiting[name] -= 1
+            ends[start] = k
+    return ends
+
+
 def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks, and one row of features for each."""
     texts, rows = [], []
@@ -76,25 +101,31 @@ def page_blocks(page: str) -> tuple[list[str], np.ndarray]:
             k = len(stack) - 1 - stack[::-1].index(tag)
             del stack[k:], around[k:]
 
-    for token in _TAG.finditer(page):
+    tokens = list(_TAG.finditer(page))
+    ends = _hidden_ends(tokens)
+    for k, token in enumerate(tokens):
+        if token.start() < at:
+            continue
         if token.start() > at:
             parts.append(page[at : token.start()])
             linked += in_link * (token.start() - at)
-        at = token.end()
-        tag = (token[3] or "").lower()
+        at = tokens[ends.get(k, k)].end()
+        tag = (token[4] or "").lower()
+        if tag in _HIDDEN:
+            continue
         if tag in _INLINE:
-            in_link = not token[2] if tag == "a" else in_link
+            in_link = not token[3] if tag == "a" else in_link
             if tag in _VOID:
                 parts.append(" ")
         elif tag:
             flush()
-            if token[2]:
+            if token[3]:
                 close(tag)
             elif tag not in _VOID:
                 if stack[-1] in _IMPLIED and (stack[-1] == tag or stack[-1] == "p"):
                     close(stack[-1])
                 vector = around[-1].copy()
-                vector[_names(tag, token[4])] = 1
+                vector[_names(tag, token[5])] = 1
                 stack.append(tag)
                 around.append(vector)
     parts.append(page[at:])

@@ -21,6 +21,17 @@ def test_blocks_of_a_page():
     assert features.shape == (len(texts), SIZE)
 
 
+def test_hidden_elements_end_where_they_should():
+    texts = lambda page: page_blocks(page)[0]
+    for icon in ('<svg class="icon" viewBox="0 0 9 9"/>', "<svg>", "<select>", '<iframe src="/x"/>', "<template>", "<textarea>", "<noscript>"):
+        assert texts(f"{icon}<p>The article.</p>") == ["The article."]
+        assert texts(f"{icon}<p>The article.</p><svg><title>a</title></svg><select><option>b</select><p>More.</p>") == ["The article.", "More."]
+    assert texts("<p>One <svg/>block <svg><title>a</title><svg>b</svg>c</svg>of text.</p>") == ["One block of text."]
+    assert texts("<p>Shown.</p><textarea><script></textarea><p>Also shown.</p><script>var a = '<svg>';</script><style>never closed <p>no</p>") == ["Shown.", "Also shown."]
+    assert article_texts([PAGE.replace("<nav>", '<svg class="icon"/><nav>')], train()) == [ARTICLE]
+    assert texts("<select>" * 20_000 + "<textarea>" * 20_000 + "<p>The article.</p>") == ["The article."]
+
+
 def test_slopes_equal_differences():
     draw = np.random.default_rng(0)
     x, w = draw.standard_normal((3, 4, SIZE)), draw.standard_normal((SIZE + html_text.HIDDEN + 1, 4 * html_text.HIDDEN)) * 0.1
