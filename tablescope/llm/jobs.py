@@ -62,4 +62,5 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address of every page lets it into the corpus."""
-    return urls.judge_urls(_table(spark, data_dir, "pages"))
+    pages = _table(spark, data_dir, "pages")
+    return urls.judge_urls(pages, words=urls.count_words(pages))

@@ -1,6 +1,6 @@
 """Address rules and the word model. All addresses are made up for the test."""
 
-from tablescope.llm.urls import EXAMPLES, UrlModel, judge_urls
+from tablescope.llm.urls import EXAMPLES, UrlModel, count_words, judge_urls
 
 MODEL = UrlModel(EXAMPLES)
 
@@ -19,6 +19,25 @@ def test_unseen_names_are_told_apart():
     assert all(MODEL.unwanted(host, "/en/1") <= 0.5 for host in good)
 
 
+def test_other_kinds_of_unwanted_sites():
+    bad = ["royalgamblingpalace.example.com", "euro-lottery-tickets.example.org", "verifyaccount-mybank.example.com", "megabingoparty.example.net"]
+    good = ["myaccount.example.com", "savingsbank.example.org", "nobelprize.example.com", "villagebakery.example.org"]
+    assert all(MODEL.unwanted(host, "/en/1") > 0.5 for host in bad)
+    assert all(MODEL.unwanted(host, "/en/1") <= 0.5 for host in good)
+
+
+def test_words_of_pages_guide_the_split(spark):
+    text = "<p class='casino'>Windows and doors, a window, the Adsorption of gas.</p>" * 50
+    rows = [(1, "http://windowbets.example.com/", text), (2, "http://windows.example.com/", text), (3, "http://adsorption.example.com/", None)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    words = count_words(frame)
+    assert {r.word: r.n for r in words.collect()}["window"] == 100 and words.filter("word = 'casino'").count() == 0
+    alone = {r.page_id: r.unwanted for r in judge_urls(frame).collect()}
+    helped = {r.page_id: r for r in judge_urls(frame, words=words).collect()}
+    assert alone[2] > helped[2].unwanted and alone[3] > helped[3].unwanted
+    assert [helped[k].verdict for k in (1, 2, 3)] == ["block", "allow", "allow"]
+
+
 def test_rules_and_odd_addresses(spark):
     expected = {
         "http://A.example.NET/en/1?x=/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
