@@ -5,8 +5,8 @@ removed, whether that is in another document or the same one. Strings are judged
 
 The index holds sampled suffixes: the smallest hash of ``SEED`` bytes within each string of
 ``length`` bytes marks where a suffix is taken, so equal strings are sampled at the same place.
-Batches of documents enter a family of sorted suffix tables. A new batch is scanned against each
-level for suffixes that begin alike, then levels of equal size merge, so that a suffix is
+Batches of documents enter a family of suffix tables, which count hashed beginnings in no order. A
+new batch is joined with each level to find suffixes that begin alike, then levels of equal size merge, so that a suffix is
 rewritten only as often as the logarithm of the number of batches.
 
 Around suffixes that begin alike, strings are compared exactly. The starts of strings are taken
