@@ -56,14 +56,22 @@ host [ip:fe80::1ff:fe23:4567:890a] is down
 card ending [card:**** **** **** 0010] expires soon
 card [card:XXXX-XXXX-XXXX-0003] was charged
 paid by visa [card:xxxxxxxxxxxx4242] today
-the word 7536784127813050 of it
-number 4845168114407329. and then
-5472476151044309 that is all
-on 2381604611877803 was the
-for a 62490616451921 more
-key 381604611877 was the
-with 83161074345641203 and on
-a 7100234916554 in the text
+the word 44316791121221564 of it
+number 1592434375898243. and then
+81586761781035802 that is all
+on 359474402537 was the
+for a 919517553590 more
+key 9433066815541627 was the
+with 6862917841583320 and on
+a 6894951923202 in the text
+6260181590830166
+2318609139099603 was found
+it ends with 1824628194821993
+618190937865797, as before
+see 64323194875749.
+2186252760189
+then 65597971147104974 came
+750752917034 and more
 in 2019 there were 340 people
 on 2021-03-14 the price was 19.99 per unit
 order 100234 shipped on 12/04/2022
@@ -86,7 +94,7 @@ a 16 by 9 screen, 1920x1080
 serial ab12-cd34-ef56
 invoice 2023-00417 dated 03.05.2023
 score 3-2 after 90 minutes
-4785380592391130$$$ and %%% more
+10909652468916$$$ and %%% more
 19 20 21 22 23 24 25
 0.25 0.50 0.75 1.00
 section 12.4.1.7.3 applies

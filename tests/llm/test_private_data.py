@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
+
 from tablescope.llm.private_data import EXAMPLES, find_spans, masked, private_data_report, strict_spans, train
 
 PATTERNS = {
@@ -49,6 +51,11 @@ def test_model_learns_its_examples_and_finds_unseen_numbers():
     assert find_spans(["in 2017 about 450 people", None, ""], weights) == [[], [], []]
 
 
+def test_examples_hold_no_numbers_of_the_documents(data_root):
+    texts = "\n".join(t or "" for t in pq.read_table(f"{data_root}/sf0.1/documents.parquet", columns=["text"])["text"].to_pylist())
+    assert not [n for n in re.findall(r"[0-9]{12,}", EXAMPLES) if n in texts]
+
+
 def test_report_and_mask(spark):
     rows = [(1, "é a@b.org and +1 (555) 010-0199.", "x"), (2, None, "x"), (3, "", None), (4, "1" * 300_000 + " @" * 5000, "x"), (5, "call 555-010-8861 now", "x")]
     frame = spark.createDataFrame(rows, "doc_id long, text string, spans string")
