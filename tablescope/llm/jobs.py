@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablescope.llm import decontamination, html_text, language, packing, private_data, quality, simhash, substrings, urls, vectors
+from tablescope.llm import byte_pairs, decontamination, html_text, importance, language, packing, private_data, quality, simhash, substrings, urls, vectors
 from tablescope.session import ship_package
 from tablescope.sources.tables import load
 
@@ -64,3 +64,13 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the address of every page lets it into the corpus."""
     pages = _table(spark, data_dir, "pages")
     return urls.judge_urls(pages, words=urls.count_words(pages))
+
+
+def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token ids of every document, and the text decoded from them, as digests."""
+    return byte_pairs.encoding_report(_table(spark, data_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark, and the tenth drawn for it."""
+    return importance.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
