@@ -31,9 +31,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: A single space between two other characters always begins a word, so a text may be cut there.
 SAFE_CUT = re.compile(r"(?<=\S)(?= \S)")
 STRETCH_CHARS = 1 << 20
-INDEX_BYTES = 1 << 20
-WORDS_AT_ONCE = 1 << 18
-WORDS_REMEMBERED = 1 << 20
+INDEX_BYTES = 1 << 18
+WORDS_AT_ONCE = 1 << 17
+WORDS_REMEMBERED = 1 << 19
 
 
 def stretches(text: str, limit: int = STRETCH_CHARS) -> Iterator[str]:
@@ -45,35 +45,41 @@ def stretches(text: str, limit: int = STRETCH_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def read_vocabulary(path: str) -> tuple[dict, dict[str, int], list[bytes]]:
+    """The settings of a byte-level tokenizer file, its special tokens, and the bytes that each id stands for."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    split, vocabulary = settings["pre_tokenizer"], settings["model"]["vocab"]
+    plain = all(not token[flag] for token in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+    if settings["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"] or settings["model"]["type"] != "BPE" or not plain:
+        raise ValueError(f"{path} is not a plain byte-level vocabulary")
+    # the file spells bytes as characters: printable ones as themselves, the others from 256 upwards
+    printable = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    spelled = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
+    special = {token["content"]: token["id"] for token in settings["added_tokens"]}
+    words = [b""] * (max([*vocabulary.values(), *special.values()]) + 1)
+    for word, key in vocabulary.items():
+        if word not in special:
+            words[key] = bytes(spelled[c] for c in word)
+    for word, key in special.items():
+        words[key] = word.encode()
+    return settings, special, words
+
+
 class PairEncoder:
     """The vocabulary of a byte-level tokenizer file, and the words encoded with it so far."""
 
     def __init__(self, path: str):
-        with open(path, encoding="utf-8") as file:
-            settings = json.load(file)
-        split, model = settings["pre_tokenizer"], settings["model"]
-        plain = all(not token[flag] for token in settings["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-        if settings["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or not split["use_regex"] or model["type"] != "BPE" or not plain:
-            raise ValueError(f"{path} is not a plain byte-level vocabulary")
-        vocabulary = model["vocab"]
-        # the file spells bytes as characters: printable ones as themselves, the others from 256 upwards
-        printable = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
-        spelled = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in printable)}
-        self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        size = max([*vocabulary.values(), *self.special.values()]) + 1
-        self.bytes_of = [b""] * size
-        for word, key in vocabulary.items():
-            if word not in self.special:
-                self.bytes_of[key] = bytes(spelled[c] for c in word)
-        for word, key in self.special.items():
-            self.bytes_of[key] = word.encode()
+        settings, self.special, words = read_vocabulary(path)
+        vocabulary, size = settings["model"]["vocab"], len(words)
         #: Stands between words; no pair has it.
         self.gap, self.size = size, size + 1
         self.byte_ids = np.zeros(256, np.int64)
-        for character, b in spelled.items():
-            self.byte_ids[b] = vocabulary[character]
+        for key in vocabulary.values():
+            if len(words[key]) == 1:
+                self.byte_ids[words[key][0]] = key
         self.pairs, self.ranks, made = [], {}, set(self.byte_ids.tolist())
-        for rank, (left, right) in enumerate(model["merges"]):
+        for rank, (left, right) in enumerate(settings["model"]["merges"]):
             pair, merged = (vocabulary[left], vocabulary[right]), vocabulary[left + right]
             if not made.issuperset(pair) or merged in made:
                 raise ValueError(f"{path} uses a pair before its parts are made, or makes a token twice")
@@ -154,33 +160,36 @@ class PairEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text starts (one entry more than texts)."""
-        if len(self.known) > WORDS_REMEMBERED:
-            self.forget()
-        codes, words, counts = [np.zeros(0, np.int64)], [], np.zeros(len(texts), np.int64)
+        found, sizes = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+        words: list[str] = []
+        rows: list[int] = []
+        counts: list[int] = []
 
         def look_up() -> None:
+            """Ids of the words gathered so far; ``counts`` tells how many of them each of ``rows`` has."""
+            if len(self.known) > WORDS_REMEMBERED:
+                self.forget()
             self.learn(list(set(words).difference(self.known)))
-            codes.append(np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)))
-            words.clear()
+            code = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+            lengths = np.diff(self.starts)[code]
+            ends = np.append(0, np.cumsum(lengths))
+            found.append(self.ids[np.arange(ends[-1]) + np.repeat(self.starts[code] - ends[:-1], lengths)])
+            np.add.at(sizes, rows, np.diff(ends[np.append(0, np.cumsum(counts, dtype=np.int64))]))
+            for gathered in (words, rows, counts):
+                gathered.clear()
 
         for k, text in enumerate(texts):
             for part in self.cut_special.split(text or "") if self.cut_special else [text or ""]:
                 for stretch in stretches(part):
-                    found = [stretch] if stretch in self.special else self.split(stretch)
-                    counts[k] += len(found)
-                    words += found
+                    split = [stretch] if stretch in self.special else self.split(stretch)
+                    words += split
+                    rows.append(k)
+                    counts.append(len(split))
                     if len(words) >= WORDS_AT_ONCE:
                         look_up()
-        look_up()
-        code = np.concatenate(codes)
-        lengths = np.diff(self.starts)[code]
-        ends = np.append(0, np.cumsum(lengths))
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[code] - ends[:-1], lengths)]
-        return ids, ends[np.append(0, np.cumsum(counts))]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of a sequence of ids. Bytes that are no UTF-8, as in a cut character, become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        if words:
+            look_up()
+        return np.concatenate(found), np.append(0, np.cumsum(sizes))
 
 
 @cache
@@ -188,26 +197,45 @@ def load_encoder(path: str) -> PairEncoder:
     return PairEncoder(path)
 
 
-def token_ids(text: str, tokenizer: str) -> Column:
-    """``array<int>`` with the ids of a text column; ``tokenizer`` is the path of a tokenizer file on every machine."""
+@cache
+def load_token_bytes(path: str) -> list[bytes]:
+    return read_vocabulary(path)[2]
+
+
+def decode(ids: list[int], token_bytes: list[bytes]) -> str:
+    """The text of a sequence of ids. Bytes that are no UTF-8, as in a cut character, become U+FFFD."""
+    return b"".join(map(token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, starts = load_encoder(tokenizer).encode(texts.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
 
-    return encode(F.col(text))
+def _ids(texts: pa.Array, tokenizer: str) -> pa.Array:
+    ids, starts = load_encoder(tokenizer).encode(texts.to_pylist())
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+
+
+def _texts(rows: pa.Array, tokenizer: str) -> pa.Array:
+    token_bytes = load_token_bytes(tokenizer)
+    return pa.array([decode(row.values.to_numpy().tolist(), token_bytes) if row.is_valid else "" for row in rows], pa.string())
+
+
+def token_ids(text: str, tokenizer: str) -> Column:
+    """``array<int>`` with the ids of a text column; ``tokenizer`` is the path of a tokenizer file on every machine."""
+    return F.arrow_udf(lambda texts: _ids(texts, tokenizer), "array<int>")(F.col(text))
 
 
 def decoded_text(ids: str, tokenizer: str) -> Column:
     """The text of a column of token ids."""
+    return F.arrow_udf(lambda rows: _texts(rows, tokenizer), "string")(F.col(ids))
+
+
+def round_trip(text: str, tokenizer: str) -> Column:
+    """``struct<ids, decoded>``: the ids of a text column and the text decoded from them, in one pass."""
 
-    @F.arrow_udf("string")
-    def decode(rows: pa.Array) -> pa.Array:
-        encoder = load_encoder(tokenizer)
-        return pa.array([encoder.decode(row.values.to_numpy().tolist()) if row.is_valid else "" for row in rows], pa.string())
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = _ids(texts, tokenizer)
+        return pa.StructArray.from_arrays([ids, _texts(ids, tokenizer)], ["ids", "decoded"])
 
-    return decode(F.col(ids))
+    return both(F.col(text))
 
 
 def encoding_report(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -216,10 +244,10 @@ def encoding_report(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     Uses the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names, unless another file is given.
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = docs.select("doc_id", token_ids("text", tokenizer).alias("ids"))
-    return encoded.select(
+    coded = docs.select("doc_id", round_trip("text", tokenizer).alias("coded"))
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(decoded_text("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("coded.ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )

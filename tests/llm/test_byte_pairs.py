@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablescope.llm import byte_pairs
-from tablescope.llm.byte_pairs import PairEncoder, decoded_text, encoding_report, stretches, token_ids
+from tablescope.llm.byte_pairs import PairEncoder, decode, decoded_text, encoding_report, load_token_bytes, stretches, token_ids
 
 ODD = [
     "", " ", "it's  we'll'd ''s", " \n\n  a\t b \n", "x² ½ Ⅷ 12٣", "<|endoftext|> a<|endoftext|><|endoftext|>b <|endoftext", "漢字 é́   \x1c z\x85", "THE 'S 's",
@@ -57,11 +57,11 @@ def test_long_texts_are_cut_between_words(plain):
 
 
 def test_cut_sequences_decode_like_the_tokenizer(path, plain):
-    encoder = PairEncoder(path)
+    token_bytes = load_token_bytes(path)
     for text in ODD:
         ids = plain.encode(text, add_special_tokens=False).ids
         for cut in range(min(len(ids), 12)):
-            assert encoder.decode(ids[cut:]) == plain.decode(ids[cut:], skip_special_tokens=False)
+            assert decode(ids[cut:], token_bytes) == plain.decode(ids[cut:], skip_special_tokens=False)
 
 
 def test_report_gives_every_document_its_digests(spark, plain):
