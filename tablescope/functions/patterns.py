@@ -49,6 +49,11 @@ def name_has(name: str, hints: tuple[str, ...]) -> bool:
     return any(h in lower for h in hints)
 
 
+def text_has(name: Column, hints: tuple[str, ...]) -> Column:
+    """:func:`name_has` for column names that are data."""
+    return F.exists(F.array(*map(F.lit, hints)), lambda hint: F.contains(F.lower(name), hint))
+
+
 def strip(col: Column) -> Column:
     """Remove leading and trailing ASCII white space; the no-break space is kept."""
     return F.btrim(col, F.lit(STRIP_CHARS))

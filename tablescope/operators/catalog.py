@@ -64,20 +64,14 @@ def _schema_frame(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, schema)
 
 
-def column_catalog(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """One row per column with the figures the type, key and quality rules need.
-
-    Columns: ordinal, column_name, physical_type, type flags, name hints, rows, nulls,
-    non_null, distinct (non-null), bool_like, date_rate, email_rate, currency_rate,
-    phone_rate, mean_len (stripped), uuid_all, int_min, int_max.
-    """
-    vc = counts if counts is not None else value_counts(df)
+def value_figures(counts: DataFrame, *keys: str) -> DataFrame:
+    """Per key group of a value-count table: rows, nulls, distinct values, and the rows that fit each pattern."""
     v = F.col("value")
     nn = v.isNotNull()
     cnt = F.col("cnt")
     stripped = P.strip(v)
     in_tokens = F.lower(stripped).isin(*P.BOOLEAN_TOKENS)
-    stats = vc.groupBy("ordinal").agg(
+    return counts.groupBy(*keys).agg(
         F.sum(cnt).alias("rows"),
         F.sum(F.when(~nn, cnt).otherwise(0)).alias("nulls"),
         F.sum(F.when(nn, cnt).otherwise(0)).alias("non_null"),
@@ -92,15 +86,29 @@ def column_catalog(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
         F.min(v.try_cast("long")).alias("int_min"),
         F.max(v.try_cast("long")).alias("int_max"),
     )
+
+
+def column_catalog(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """One row per column with the figures the type, key and quality rules need.
+
+    Columns: ordinal, column_name, physical_type, type flags, name hints, rows, nulls,
+    non_null, distinct (non-null), bool_like, date_rate, email_rate, currency_rate,
+    phone_rate, mean_len (stripped), uuid_all, int_min, int_max.
+    """
+    stats = value_figures(counts if counts is not None else value_counts(df), "ordinal")
     sf = _schema_frame(df)
-    out = F.broadcast(sf).join(stats, "ordinal", "left")
+    return catalog_rates(F.broadcast(sf).join(stats, "ordinal", "left"), sf.columns)
+
+
+def catalog_rates(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``columns`` and the catalog's rates, from the value figures of each column."""
     nnc = F.col("non_null")
 
     def rate(hits: str) -> F.Column:
         return F.try_divide(F.col(hits).cast("double"), nnc.cast("double"))
 
-    return out.select(
-        *sf.columns,
+    return figures.select(
+        *columns,
         F.coalesce("rows", F.lit(0)).alias("rows"),
         F.coalesce("nulls", F.lit(0)).alias("nulls"),
         F.coalesce("non_null", F.lit(0)).alias("non_null"),
