@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablescope.functions.columns import numeric_columns
-from tablescope.jobs.common import ORDER_ROW_ORDER, orders
+from tablescope.functions.staging import stage
+from tablescope.jobs.common import ORDER_ROW_ORDER, ORDERS, orders
 from tablescope.operators import charts as CH
-from tablescope.operators.catalog import collect_types, typed_catalog, value_counts
+from tablescope.operators import dashboard
+from tablescope.operators.catalog import collect_types, column_catalog, typed_catalog, value_counts
+from tablescope.operators.cleaning import NUMERIC_KINDS, clean
+from tablescope.session import output_path
 from tablescope.sources.tables import union_tables
 
 _REV = "CASE WHEN isnan(revenue) THEN NULL ELSE revenue END"
@@ -183,12 +187,25 @@ def recommend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = typed_catalog(df, counts).cache()
     types = collect_types(cat)
     distinct = {r["column_name"]: r["distinct"] for r in cat.select("column_name", "distinct").collect()}
-    specs = CH.recommend_charts(types, distinct, df.columns, numeric_columns(df))
+    specs = CH.recommend_charts(types, distinct, df.columns)
     counts.unpersist()
     cat.unpersist()
     return spark.createDataFrame(specs, "position int, chart_type string, x string, y string, size string")
 
 
+def build_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plot data of every chart recommended for the order export, drawn from its cleaned rows."""
+    df = orders(spark, data_dir)
+    types = collect_types(typed_catalog(df))
+    cleaned = stage(clean(df, types).cleaned, "cleaned", sampled=False)
+    distinct = {r["column_name"]: r["distinct"] for r in column_catalog(cleaned).select("column_name", "distinct").collect()}
+    charts = CH.recommend_charts(types, distinct, df.columns)
+    measures = [c for c in df.columns if types[c] in NUMERIC_KINDS]
+    points, failures = dashboard.build_dashboard(cleaned, charts, measures, ORDER_ROW_ORDER, "row_uuid")
+    failures.write.mode("overwrite").parquet(output_path(spark, "failed_charts", ORDERS))
+    return points
+
+
 VIOLIN_DENSITY_SQL = f"""
 WITH v AS (SELECT sales_channel AS g, CASE WHEN isnan(customer_satisfaction) THEN NULL ELSE customer_satisfaction END AS v
            FROM shop_orders WHERE sales_channel IS NOT NULL),

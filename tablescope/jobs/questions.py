@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from tablescope.functions.columns import numeric_columns
+from tablescope.functions.staging import stage
 from tablescope.jobs.common import DEMAND, INTENTS, ORDER_ROW_ORDER, ORDERS, STAFF, orders, table
+from tablescope.operators import answers as A
 from tablescope.operators import query as Q
 from tablescope.operators.quality import distinct_counts
+from tablescope.session import output_path
 from tablescope.sources.tables import union_tables
 
 TOP_GROUPS_SQL = """
@@ -118,16 +120,22 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.preview(orders(spark, data_dir), ORDER_ROW_ORDER, 50)
 
 
+def _routed(spark: SparkSession, data_dir: str, df: DataFrame) -> DataFrame:
+    return stage(Q.validate_intents(table(spark, data_dir, INTENTS), df.columns, numeric_columns(df)), "intents", sampled=False)
+
+
+def intent_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer rows of every stored question, asked of the orders."""
+    df = orders(spark, data_dir)
+    return A.intent_answers(df, _routed(spark, data_dir, df), ORDER_ROW_ORDER, "row_uuid")
+
+
 def answer_intents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and route every stored question to its answer, with the answer's row count."""
-    from tablescope.session import output_path
-
     df = orders(spark, data_dir)
-    intents = table(spark, data_dir, INTENTS)
-    routed = Q.validate_intents(intents, df.columns, numeric_columns(df)).cache()
-    answers = Q.answer_intents(df, routed, ORDER_ROW_ORDER, ORDERS)
+    routed = _routed(spark, data_dir, df)
     path = output_path(spark, "answers", ORDERS)
-    answers.write.mode("overwrite").parquet(path)
+    A.intent_answers(df, routed, ORDER_ROW_ORDER, "row_uuid").write.mode("overwrite").parquet(path)
     sizes = spark.read.parquet(path).groupBy("intent_id").agg(F.count(F.lit(1)).alias("answer_rows"))
     out = routed.join(sizes, "intent_id", "left").withColumn("answer_rows", F.coalesce("answer_rows", F.lit(0)).cast("long"))
     return out.select("intent_id", "intent", "column_name", "group_by", "agg", "n", "route", "answer_rows")

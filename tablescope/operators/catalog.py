@@ -77,6 +77,7 @@ def value_figures(counts: DataFrame, *keys: str) -> DataFrame:
         F.sum(F.when(nn, cnt).otherwise(0)).alias("non_null"),
         F.count(v).alias("distinct"),
         F.bool_and(F.when(nn, in_tokens)).alias("all_tokens"),
+        F.sum(F.when(in_tokens, cnt).otherwise(0)).alias("token_hits"),
         F.sum(F.when(nn & parse_date_text(v).isNotNull(), cnt).otherwise(0)).alias("date_hits"),
         F.sum(F.when(nn & stripped.rlike(P.EMAIL_PATTERN), cnt).otherwise(0)).alias("email_hits"),
         F.sum(F.when(nn & stripped.rlike(P.CURRENCY_PATTERN), cnt).otherwise(0)).alias("currency_hits"),
@@ -92,7 +93,7 @@ def column_catalog(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """One row per column with the figures the type, key and quality rules need.
 
     Columns: ordinal, column_name, physical_type, type flags, name hints, rows, nulls,
-    non_null, distinct (non-null), bool_like, date_rate, email_rate, currency_rate,
+    non_null, distinct (non-null), bool_like, boolean_rate, date_rate, email_rate, currency_rate,
     phone_rate, mean_len (stripped), uuid_all, int_min, int_max.
     """
     stats = value_figures(counts if counts is not None else value_counts(df), "ordinal")
@@ -114,6 +115,7 @@ def catalog_rates(figures: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.coalesce("non_null", F.lit(0)).alias("non_null"),
         F.coalesce("distinct", F.lit(0)).alias("distinct"),
         ((nnc > 0) & F.coalesce("all_tokens", F.lit(False)) & (F.col("distinct") <= 2)).alias("bool_like"),
+        rate("token_hits").alias("boolean_rate"),
         rate("date_hits").alias("date_rate"),
         rate("email_hits").alias("email_rate"),
         rate("currency_hits").alias("currency_rate"),

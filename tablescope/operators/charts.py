@@ -204,15 +204,14 @@ def radar_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long.select("column_name", F.col("ordinal").cast("int").alias("ordinal"), "mean", scaled.alias("scaled"))
 
 
-def recommend_charts(types: dict[str, str], distinct: dict[str, int], columns: Sequence[str],
-                     numeric_typed: Sequence[str], max_charts: int = 12) -> list[tuple]:
+def recommend_charts(types: dict[str, str], distinct: dict[str, int], columns: Sequence[str], max_charts: int = 12) -> list[tuple]:
     """Ordered chart specifications chosen from semantic types and distinct counts.
 
-    Measures are numeric-typed columns whose type is numeric or currency; categoricals are
+    Measures are columns whose type is numeric or currency, money texts included; categoricals are
     the categorical columns (locations excluded); the first datetime column drives the line
     charts. Returns (position, chart_type, x, y, size) tuples, first ``max_charts`` kept.
     """
-    measures = [c for c in columns if c in set(numeric_typed) and types.get(c) in ("numeric", "currency")]
+    measures = [c for c in columns if types.get(c) in ("numeric", "currency")]
     cats = [c for c in columns if types.get(c) == "categorical"]
     dates = [c for c in columns if types.get(c) == "datetime"]
     specs: list[tuple] = []
@@ -230,7 +229,7 @@ def recommend_charts(types: dict[str, str], distinct: dict[str, int], columns: S
     if cats and measures:
         specs.append(("box", cats[0], measures[0], None))
     if len(measures) >= 2:
-        specs.append(("heatmap", None, None, None))
+        specs.append(("correlation_heatmap", None, None, None))
         specs.append(("scatter", measures[0], measures[1], None))
     if len(measures) >= 3:
         specs.append(("bubble", measures[0], measures[1], measures[2]))

@@ -202,7 +202,7 @@ def validate_intents(intents: DataFrame, columns: Sequence[str], numeric: Sequen
 
     The intent is lower-cased and must be one of the supported kinds (``filter_count`` is
     recognised and refused as unsupported); unknown column names and aggregates become null;
-    ``n`` outside 1 to 1000 becomes 5.
+    ``n`` outside 1 to 1000 becomes 5. Correlations of columns that aren't numbers keep their route, to be refused there.
     """
     cols = F.array(*[F.lit(c) for c in columns])
     nums = F.array(*[F.lit(c) for c in numeric])
@@ -217,7 +217,6 @@ def validate_intents(intents: DataFrame, columns: Sequence[str], numeric: Sequen
         agg.alias("agg"), n.alias("n"),
     )
     col_num = F.array_contains(nums, F.col("column_name"))
-    grp_num = F.array_contains(nums, F.col("group_by"))
     has_col = F.col("column_name").isNotNull()
     has_grp = F.col("group_by").isNotNull()
     route = (
@@ -228,184 +227,12 @@ def validate_intents(intents: DataFrame, columns: Sequence[str], numeric: Sequen
         .when((F.col("intent") == "aggregate") & has_col & F.col("agg").isNotNull() & has_grp, "grouped_aggregate")
         .when((F.col("intent") == "aggregate") & has_col & F.col("agg").isNotNull(), "scalar_aggregate")
         .when((F.col("intent") == "describe") & has_col, "describe_column")
-        .when((F.col("intent") == "correlation") & has_col & has_grp & col_num & grp_num, "pair_correlation")
+        .when((F.col("intent") == "correlation") & has_col & has_grp, "pair_correlation")
         .otherwise("dataset_summary")
     )
     return v.withColumn("route", route)
 
 
-def answer_sizes(df: DataFrame, routed: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Number of answer rows of each routed intent, from the table's per-column distinct counts.
-
-    ``distinct`` holds (column_name, rows, distinct); the answer of each route is sized without
-    running one query per intent: top groups and values are capped by the distinct
-    non-null values, top rows by the row count, grouped aggregates by 20.
-    """
-    kinds = {f.name: ("numeric" if is_numeric(f.dataType) else "datetime" if is_datetime(f.dataType) else "other")
-             for f in df.schema.fields}
-    kind_map = F.create_map(*[x for k, v in kinds.items() for x in (F.lit(k), F.lit(v))])
-    d = F.broadcast(distinct.select(F.col("column_name").alias("_c"), F.col("rows").alias("_rows"), F.col("distinct").alias("_d")))
-    g = F.broadcast(distinct.select(F.col("column_name").alias("_g"), F.col("distinct").alias("_gd")))
-    j = routed.join(d, routed["column_name"].eqNullSafe(d["_c"]), "left").join(g, routed["group_by"].eqNullSafe(g["_g"]), "left")
-    describe_rows = F.when(kind_map[F.col("column_name")] == "numeric", 8).when(kind_map[F.col("column_name")] == "datetime", 7).otherwise(4)
-    size = (
-        F.when(F.col("route") == "top_groups", F.least(F.col("n"), F.col("_gd")))
-        .when(F.col("route") == "top_rows", F.least(F.col("n"), F.col("_rows")))
-        .when(F.col("route") == "top_values", F.least(F.col("n"), F.col("_d")))
-        .when(F.col("route") == "grouped_aggregate", F.least(F.lit(20), F.col("_gd")))
-        .when(F.col("route") == "describe_column", describe_rows)
-        .when(F.col("route") == "unsupported", 0)
-        .otherwise(1)
-    )
-    return j.select(*routed.columns, size.cast("long").alias("answer_rows"))
-
-
-ANSWER_SCHEMA = "intent_id long, rank int, label string, value double, text string"
-MAX_N = 1000
-
-
-def _specs(routed: DataFrame, route: str, cols: Sequence[str]) -> list[tuple]:
-    """Distinct column specs asked by one route (bounded by the table's schema)."""
-    return [tuple(r) for r in routed.where(F.col("route") == route).select(*cols).distinct().collect()]
-
-
-def answer_intents(df: DataFrame, routed: DataFrame, order_by: Sequence[str], table_name: str) -> DataFrame:
-    """Answer rows of every routed intent as (intent_id, rank, label, value, text).
-
-    Work is batched per answer kind: one grouped aggregate over all (group, column) specs
-    asked, one top-rows pass per column, one value count per column, and so on, however
-    many intents ask. Per-intent limits are applied after a literal limit of 1000 (the
-    largest valid n) that Spark applies before the shuffle.
-    """
-    spark = df.sparkSession
-    parts = []
-    order = [q(c).asc() for c in order_by]
-
-    # Top groups and grouped aggregates.
-    specs = [tuple(r) for r in routed.where(F.col("route").isin("top_groups", "grouped_aggregate"))
-             .select("group_by", "column_name").distinct().collect()]
-    if specs:
-        # One grouped aggregate per distinct group-by column (bounded by the schema), each over only
-        # the value columns asked with it; the small results are unpivoted to one row per spec and key.
-        by_group: dict[str, list[tuple[int, str]]] = {}
-        for i, (g, c) in enumerate(specs):
-            by_group.setdefault(g, []).append((i, c))
-        asked_median = {tuple(r) for r in routed.where(
-            F.col("route").isin("top_groups", "grouped_aggregate") & (F.col("agg") == "median")).select(
-            "group_by", "column_name").distinct().collect()}
-        frames = []
-        for g, items in by_group.items():
-            src = df.where(q(g).isNotNull())
-            wide = src.groupBy(q(g).cast("string").alias("key")).agg(*[a for i, c in items for a in (
-                F.coalesce(F.sum(q(c).try_cast("double")), F.lit(0.0)).alias(f"s{i}"), F.avg(q(c).try_cast("double")).alias(f"m{i}"),
-                F.min(q(c).try_cast("double")).alias(f"lo{i}"), F.max(q(c).try_cast("double")).alias(f"hi{i}"),
-                F.count(q(c)).cast("double").alias(f"n{i}"))])
-            frames.append(wide.select("key", F.inline(F.array(*[F.struct(
-                F.lit(i).alias("spec"), F.col(f"s{i}").alias("sum"), F.col(f"m{i}").alias("mean"), F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"), F.col(f"n{i}").alias("count")) for i, c in items]))))
-            meds = [(i, c) for i, c in items if (g, c) in asked_median]
-            if meds:
-                qs = exact_quantiles(src, [c for _, c in meds], [0.5], [g])
-                spec_of = F.create_map(*[x for i, c in meds for x in (F.lit(c), F.lit(i))])
-                frames_med = qs.select(q(g).cast("string").alias("key"), spec_of[F.col("column_name")].alias("spec"),
-                                       F.col("value").alias("median"))
-                frames[-1] = frames[-1].join(frames_med, ["key", "spec"], "left")
-            else:
-                frames[-1] = frames[-1].withColumn("median", F.lit(None).cast("double"))
-        aggs = frames[0]
-        for fr in frames[1:]:
-            aggs = aggs.unionByName(fr)
-        spec_map = spark.createDataFrame([(i, g, c) for i, (g, c) in enumerate(specs)], "spec int, group_by string, column_name string")
-        asked = routed.where(F.col("route").isin("top_groups", "grouped_aggregate")).join(
-            F.broadcast(spec_map), ["group_by", "column_name"])
-        j = asked.join(aggs, "spec")
-        agg = F.coalesce(F.col("agg"), F.lit("sum"))
-        value = (F.when(agg == "sum", F.col("sum")).when(agg == "mean", F.col("mean")).when(agg == "median", F.col("median"))
-                 .when(agg == "min", F.col("min")).when(agg == "max", F.col("max")).otherwise(F.col("count")))
-        w = Window.partitionBy("intent_id").orderBy(F.col("_v").desc_nulls_last(), F.col("key").asc())
-        ranked = j.withColumn("_v", value).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= MAX_N)
-        limit = F.when(F.col("route") == "top_groups", F.col("n")).otherwise(F.lit(20))
-        parts.append(ranked.where(F.col("rank") <= limit).select(
-            "intent_id", F.col("rank").cast("int").alias("rank"), F.col("key").alias("label"), F.col("_v").alias("value"),
-            F.lit(None).cast("string").alias("text")))
-
-    # Top rows: the largest 1000 rows per asked column, then each intent's n.
-    for (c,) in _specs(routed, "top_rows", ["column_name"]):
-        top = df.orderBy(q(c).desc_nulls_last(), *order).limit(MAX_N)
-        top = top.withColumn("rank", F.row_number().over(Window.orderBy(q(c).desc_nulls_last(), *order)))
-        rows_json = top.select("rank", q(c).cast("double").alias("value"), F.to_json(F.struct(*[q(x) for x in df.columns])).alias("text"))
-        asked = routed.where((F.col("route") == "top_rows") & (F.col("column_name") == c)).select("intent_id", "n")
-        parts.append(asked.join(F.broadcast(rows_json), F.col("rank") <= F.col("n")).select(
-            "intent_id", F.col("rank").cast("int").alias("rank"), F.lit(c).alias("label"), "value", "text"))
-
-    # Top values: value counts per asked column, 1000 most frequent, then each intent's n.
-    value_cols = [c for (c,) in _specs(routed, "top_values", ["column_name"])]
-    if value_cols:
-        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("val"))
-                                             for c in value_cols])).alias("s")).select("s.*").where(F.col("val").isNotNull())
-        counts = long.groupBy("column_name", "val").agg(F.count(F.lit(1)).alias("cnt"))
-        w = Window.partitionBy("column_name").orderBy(F.col("cnt").desc(), F.col("val").asc())
-        top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= MAX_N)
-        asked = routed.where(F.col("route") == "top_values").select("intent_id", "column_name", "n")
-        parts.append(asked.join(top, "column_name").where(F.col("rank") <= F.col("n")).select(
-            "intent_id", F.col("rank").cast("int").alias("rank"), F.col("val").alias("label"),
-            F.col("cnt").cast("double").alias("value"), F.lit(None).cast("string").alias("text")))
-
-    # Scalar aggregates, descriptions and pair correlations: each batched over the distinct specs asked.
-    small = []
-    scal = _specs(routed, "scalar_aggregate", ["column_name", "agg"])
-    if scal:
-        sa = scalar_answers(df, scal)
-        small.append(sa.select(F.lit("scalar_aggregate").alias("route"), "column_name", "agg",
-                               F.lit(None).cast("string").alias("group_by"), F.lit(1).alias("rank"),
-                               F.col("agg").alias("label"), "value", F.lit(None).cast("string").alias("text")))
-    desc = [c for (c,) in _specs(routed, "describe_column", ["column_name"])]
-    if desc:
-        d = describe_columns(df, desc)
-        order = F.create_map(*[x for i, st in enumerate(["count", "mean", "std", "min", "25%", "50%", "75%", "max", "unique", "top", "freq"])
-                               for x in (F.lit(st), F.lit(i))])
-        w = Window.partitionBy("column_name").orderBy(order[F.col("statistic")])
-        small.append(d.select(F.lit("describe_column").alias("route"), "column_name", F.lit(None).cast("string").alias("agg"),
-                              F.lit(None).cast("string").alias("group_by"), F.row_number().over(w).alias("rank"),
-                              F.col("statistic").alias("label"), "value", F.col("text_value").alias("text")))
-    pairs = _specs(routed, "pair_correlation", ["column_name", "group_by"])
-    if pairs:
-        from tablescope.operators.correlation import pearson_long
-
-        cols = sorted({c for p_ in pairs for c in p_})
-        pl = pearson_long(df, cols)
-        both = pl.unionByName(pl.select(F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"),
-                                        F.col("b_ord").alias("a_ord"), F.col("a_ord").alias("b_ord"), "n", "correlation"))
-        wanted = df.sparkSession.createDataFrame(pairs, "column_a string, column_b string")
-        pc = wanted.join(both, ["column_a", "column_b"], "left").dropDuplicates(["column_a", "column_b"])
-        small.append(pc.select(F.lit("pair_correlation").alias("route"), F.col("column_a").alias("column_name"),
-                               F.lit(None).cast("string").alias("agg"), F.col("column_b").alias("group_by"), F.lit(1).alias("rank"),
-                               F.lit("correlation").alias("label"), F.col("correlation").alias("value"),
-                               F.lit(None).cast("string").alias("text")))
-    if small:
-        u = small[0]
-        for x in small[1:]:
-            u = u.unionByName(x)
-        keyed = routed.where(F.col("route").isin("scalar_aggregate", "describe_column", "pair_correlation"))
-        cond = (keyed["route"] == u["route"]) & keyed["column_name"].eqNullSafe(u["column_name"])
-        cond = cond & (F.when(keyed["route"] == "scalar_aggregate", keyed["agg"].eqNullSafe(u["agg"])).otherwise(True))
-        cond = cond & (F.when(keyed["route"] == "pair_correlation", keyed["group_by"].eqNullSafe(u["group_by"])).otherwise(True))
-        parts.append(keyed.join(F.broadcast(u), cond).select(
-            keyed["intent_id"], u["rank"].cast("int").alias("rank"), u["label"], u["value"], u["text"]))
-
-    # Dataset summaries: one row each; the row count is collected once and used as a literal.
-    n_rows = df.count()
-    summary_text = F.to_json(F.struct(F.lit(len(df.columns)).alias("n_columns"),
-                                      F.array(*[F.lit(c) for c in df.columns[:10]]).alias("first_columns")))
-    parts.append(routed.where(F.col("route") == "dataset_summary").select(
-        "intent_id", F.lit(1).alias("rank"), F.lit(table_name).alias("label"), F.lit(float(n_rows)).alias("value"),
-        summary_text.alias("text")))
-    out = parts[0]
-    for p_ in parts[1:]:
-        out = out.unionByName(p_)
-    return out
-
-
 def exact_mean(micros: str) -> F.Column:
     """Mean of whole microseconds; sums of doubles would depend on how the rows are split."""
     return F.round(F.avg(F.col(micros).cast("decimal(20,0)"))).cast("double")

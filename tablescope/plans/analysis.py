@@ -82,8 +82,7 @@ def build_analysis(df: DataFrame, order_by: Sequence[str], id_col: str, cleaned_
     kpis = K.kpi_summary(cleaned, measures, growth)
     sections["kpis"] = kpis
     distinct = {r["column_name"]: r["distinct"] for r in clean_cat.select("column_name", "distinct").collect()}
-    numeric_typed = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
-    specs = CH.recommend_charts(types, distinct, df.columns, numeric_typed)
+    specs = CH.recommend_charts(types, distinct, df.columns)
     sections["charts"] = spark.createDataFrame(specs, "position int, chart_type string, x string, y string, size string")
     quality_f = FI.quality_findings(sections["quality"], sections["quality_warnings"])
     findings = FI.all_findings(quality_f, FI.distribution_findings(describe, shape), FI.correlation_findings(top),

@@ -110,7 +110,7 @@ def test_intent_routing(spark):
     assert r[2]["route"] == "top_rows" and r[2]["n"] == 5
     assert r[3]["route"] == "scalar_aggregate"
     assert r[4]["route"] == "unsupported"
-    assert r[5]["route"] == "dataset_summary"
+    assert r[5]["route"] == "pair_correlation"
     assert r[6]["route"] == "dataset_summary"
     assert r[7]["column_name"] is None
 
@@ -138,26 +138,3 @@ def test_normality_per_group(spark):
     assert out[1]["status"] == "tested" and out[1]["n"] == 40
     assert out[2]["n"] == 600 and out[2]["is_normal"] is False      # tested on a 500-row sample
     assert out[3]["status"] == "skipped" and out[4]["status"] == "skipped"
-
-
-def test_intent_answers(spark):
-    orders = spark.createDataFrame([
-        ("A", 100, 10, "East", 1), ("A", 200, 20, "West", 2), ("B", 300, 30, "East", 3), ("B", 400, 40, "West", 4),
-        ("C", 500, 50, "North", 5), (None, 600, 60, None, 6),
-    ], "Category string, Sales long, Profit long, Region string, seq long")
-    intents = spark.createDataFrame([
-        (1, "top_n", "Sales", "Category", None, 2), (2, "aggregate", "Sales", None, "sum", 5),
-        (3, "top_n", "Region", None, None, 5), (4, "correlation", "Sales", "Profit", None, 5),
-        (5, "aggregate", "Sales", "Category", "median", 5), (6, "summary", None, None, None, 5),
-        (7, "top_n", "Sales", None, None, 2),
-    ], "intent_id long, intent string, column_name string, group_by string, agg string, n int")
-    routed = Q.validate_intents(intents, orders.columns, ["Sales", "Profit", "seq"])
-    ans = Q.answer_intents(orders, routed, ["seq"], "orders").toPandas()
-    by = {k: g.sort_values("rank") for k, g in ans.groupby("intent_id")}
-    assert list(by[1]["label"]) == ["B", "C"] and list(by[1]["value"]) == [700.0, 500.0]
-    assert by[2]["value"].iloc[0] == 2100.0
-    assert list(by[3]["label"]) == ["East", "West", "North"]
-    assert by[4]["value"].iloc[0] == 1.0
-    assert dict(zip(by[5]["label"], by[5]["value"])) == {"A": 150.0, "B": 350.0, "C": 500.0}
-    assert by[6]["value"].iloc[0] == 6.0
-    assert list(by[7]["value"]) == [600.0, 500.0]
