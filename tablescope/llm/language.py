@@ -94,6 +94,8 @@ class LanguageModel:
     starts: np.ndarray
     #: Bits that one phrase costs, by language.
     bits: np.ndarray
+    #: Bits per letter that a labelled text typically costs in the best of the other languages.
+    foreign: float = np.inf
 
     def bits_per_letter(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For each row and language the bits per symbol; infinite for rows without a letter."""
@@ -126,13 +128,22 @@ class LanguageModel:
             return np.where(count[:, None] > 0, totals.T * self.bits / count[:, None], np.inf)
 
 
+def _spread(texts: list[np.ndarray], letters: int) -> np.ndarray:
+    """At most ``letters`` symbols with an equal share of every text; what short texts leave goes to longer ones."""
+    kept, left = [], letters
+    for k, symbols in enumerate(sorted(texts, key=len)):
+        kept.append(symbols[: left // (len(texts) - k)])
+        left -= len(kept[-1])
+    return np.concatenate(kept)
+
+
 def fit(samples: dict[str, list[str]], letters: int = 16_000) -> LanguageModel:
     """A model from labelled texts, of which at most ``letters`` symbols per language are used."""
     folded = {}
     for language in sorted(samples):
-        symbols, _ = _folded(*text_bytes(pa.array([" ".join(samples[language])], pa.large_string())))
+        symbols = _spread([_folded(*text_bytes(pa.array([text + " "], pa.large_string())))[0] for text in samples[language]], letters)
         if (symbols > 0).any():
-            folded[language] = symbols[:letters]
+            folded[language] = symbols
     alphabet = np.unique(np.concatenate([np.zeros(1, np.int32), *folded.values()]))
     width, tables, starts = len(alphabet) + 2, [], [0]
     for symbols in folded.values():
@@ -144,19 +155,27 @@ def fit(samples: dict[str, list[str]], letters: int = 16_000) -> LanguageModel:
     nowhere[0, -1] = starts[-1]
     steps = np.concatenate([*tables, nowhere])
     bits = np.array([np.log2(len(s) * len(alphabet)) for s in folded.values()])
-    return LanguageModel(list(folded), alphabet, steps, np.array(starts[:-1], np.int64), bits)
+    model = LanguageModel(list(folded), alphabet, steps, np.array(starts[:-1], np.int64), bits)
+    if len(folded) > 1:
+        costs = [np.delete(model.bits_per_letter(*text_bytes(pa.array(samples[language], pa.large_string()))), k, axis=1).min(axis=1) for k, language in enumerate(folded)]
+        costs = np.concatenate(costs)
+        model.foreign = float(np.median(costs[np.isfinite(costs)]))
+    return model
 
 
-def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", texts: int = 60) -> LanguageModel:
-    """A model from ``texts`` labelled rows of each language, those whose ids hash lowest."""
+def fit_languages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", texts: int = 60, letters: int = 16_000) -> LanguageModel:
+    """A model from ``texts`` labelled rows of each language, those whose ids hash lowest.
+
+    Only fitting is bounded: it takes at most ``letters`` letters of each language, and looks no further than as many characters into a text.
+    """
     order = Window.partitionBy("lang").orderBy("hash", "id")
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     chosen = labelled.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.xxhash64(doc_id).alias("hash")).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= texts)
-    rows = labelled.select(F.col(doc_id).alias("id"), F.left(F.col(text), F.lit(8000)).alias("text")).join(F.broadcast(chosen), "id").orderBy("lang", "rank").collect()
+    rows = labelled.select(F.col(doc_id).alias("id"), F.left(F.col(text), F.lit(letters)).alias("text")).join(F.broadcast(chosen), "id").orderBy("lang", "rank").collect()
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row["lang"], []).append(row["text"])
-    return fit(samples)
+    return fit(samples, letters)
 
 
 def predict(spark: SparkSession, model: LanguageModel, text: str = "text") -> Column:
@@ -179,14 +198,14 @@ def predict(spark: SparkSession, model: LanguageModel, text: str = "text") -> Co
     return languages(F.col(text))
 
 
-def in_no_language(found: str, letters: int = 38, short: int = 12) -> Column:
+def in_no_language(found: str, model: LanguageModel, short: int = 12) -> Column:
     """Whether a text is in none of the learned languages.
 
-    That is a text without letters, or one whose parse costs more than spelling it in random
-    letters of an alphabet of ``letters``. The cost says little about a text of under ``short``
-    words, so those are only dropped if they have no letters.
+    That is a text without letters, or one that costs more than labelled texts do in a language that is not
+    theirs. A text that mixes learned languages, or ends in a notice in another one, costs less. The cost says
+    little about a text of under ``short`` words, so those are only dropped if they have no letters.
     """
-    strange = F.col(f"{found}.bits") > F.log2(F.lit(float(letters)))
+    strange = F.col(f"{found}.bits") > model.foreign
     return (F.col(f"{found}.lang") == UNDETERMINED) | (strange & (F.col(f"{found}.words") >= short))
 
 

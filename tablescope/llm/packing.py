@@ -127,7 +127,7 @@ def pack(lengths: np.ndarray, window: int = WINDOW) -> list[tuple[int, int, int,
     return pieces
 
 
-def _packed(docs: list[tuple[int, np.ndarray]], sequence: int, window: int) -> tuple[pa.RecordBatch, int]:
+def _packed(docs: list[tuple[int, np.ndarray]], sequence: int, window: int, with_ids: bool) -> tuple[pa.RecordBatch, int]:
     lengths = np.array([len(ids) for _, ids in docs], np.int64)
     pieces = pack(lengths, window)
     rows = np.array(pieces, np.int64).reshape(-1, 5)
@@ -135,11 +135,17 @@ def _packed(docs: list[tuple[int, np.ndarray]], sequence: int, window: int) -> t
     ids = pa.array([docs[d][0] for d in rows[:, 0]], pa.int64())
     columns = [ids, rows[:, 1], rows[:, 2], np.array(checks, np.int64), lengths[rows[:, 0]], rows[:, 3] + sequence, rows[:, 4]]
     names = [part.split()[0] for part in PIECES.split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names), sequence + int(rows[:, 3].max(initial=-1)) + 1
+    columns = [pa.array(c) for c in columns]
+    if with_ids:
+        ends = np.append(0, np.cumsum(rows[:, 2]))
+        ids = np.concatenate([np.zeros(0, np.uint32), *(docs[d][1][start : start + n] for d, start, n, _, _ in pieces)])
+        columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32))))
+        names.append("ids")
+    return pa.RecordBatch.from_arrays(columns, names), sequence + int(rows[:, 3].max(initial=-1)) + 1
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
-    """One row per piece of a document in a sequence of at most ``window`` tokens (a power of two).
+def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW, block_tokens: int = BLOCK_TOKENS, with_ids: bool = False) -> DataFrame:
+    """One row per piece of a document in a sequence of at most ``window`` tokens (a power of two), with its token ids if asked.
 
     ``tokenizer`` is the path of a tokenizer file on every machine. A sequence belongs to one
     task; its id holds the number of the task's partition in the upper bits.
@@ -155,15 +161,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                 waiting.append((key, np.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all"), np.uint32(END_TOKEN))))
                 held += len(waiting[-1][1])
                 if held >= block_tokens:
-                    done, sequence = _packed(waiting, sequence, window)
+                    done, sequence = _packed(waiting, sequence, window, with_ids)
                     waiting, held = [], 0
                     yield done
         if waiting:
-            yield _packed(waiting, sequence, window)[0]
+            yield _packed(waiting, sequence, window, with_ids)[0]
 
-    return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(run, PIECES)
+    return docs.select(F.col(doc_id).cast("long"), F.col(text)).mapInArrow(run, PIECES + ", ids array<int>" * with_ids)
 
 
-def packing_report(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def packing_report(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
     """All documents packed by the byte-level vocabulary that ``TOKENIZER_DIR`` holds, unless another file is given."""
-    return pack_documents(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=with_ids)
