@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, data_dir)``. Its result is written as Parquet and
 read again as the next stage's documents, so a stage that fails can be run again by itself.
+
+Null and empty texts have no language and leave in the first stage. Of documents that are equal or nearly so the one
+with the smallest id stays. An empty table gives no sequences; further columns are kept up to the last stage.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     ship_package(spark)
     found = "_found_language"
     model = language.fit_languages(docs)
-    return docs.withColumn(found, language.predict(spark, model)).filter(~language.in_no_language(found)).drop(found)
+    return docs.withColumn(found, language.predict(spark, model)).filter(~language.in_no_language(found, model)).drop(found)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +46,9 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences: one row per piece, with its token ids."""
     ship_package(spark)
-    return packing.packing_report(docs)
+    return packing.packing_report(docs, with_ids=True)
 
 
 STAGES = [
