@@ -5,7 +5,9 @@ does not survive a high-cardinality column of billions of rows. Here a first pas
 ``percentile_approx`` just below and above each wanted rank. A second pass counts the rows of
 each value between the two, and all rows below as one, before they are shuffled. Running counts
 in value order then tell which values hold the wanted ranks. A value that most rows share is
-one counted row, and no values are gathered into arrays.
+one counted row, and no values are gathered into arrays. Where more than ``SORTED_AT_ONCE`` values may lie
+between two estimates, they are dealt over many tasks by range, and each sorts its own. Should a
+rank lie outside its estimates, it is looked for among all values.
 """
 
 from __future__ import annotations
@@ -16,10 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import q
+from tablescope.functions.ordering import running_sum
 
 # Largest bracket table that is broadcast to the value rows; beyond it a shuffle join is used.
 BROADCAST_MAX_ROWS = 200_000
 
+# Most values of a group that one task sorts.
+SORTED_AT_ONCE = 1_000_000
+
 
 def long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """(group..., column_name, ordinal, v) with one row per non-null value, v as double
@@ -36,18 +42,8 @@ def long_values(df: DataFrame, columns: Sequence[str], group_cols: Sequence[str]
     return out.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def exact_quantiles_long(
-    values: DataFrame,
-    keys: Sequence[str],
-    probs: Sequence[float],
-    accuracy: int = 10_000,
-) -> DataFrame:
-    """Exact linear-interpolation quantiles of column ``v`` per ``keys``.
-
-    Returns (keys..., n, prob_index, prob, value) for every key group with at least one value.
-    """
-    probs = [float(p) for p in probs]
-    keys = list(keys)
+def _rank_bounds(values: DataFrame, keys: list[str], probs: list[float], accuracy: int) -> DataFrame:
+    """(keys..., n, vmin, vmax, prob_index, prob, lo, hi): estimates below and above each wanted quantile."""
     # The estimates are off by at most n / accuracy ranks; up to ``accuracy`` rows, all values are counted.
     eps = 5.0 / accuracy
     lo_p = [max(0.0, p - eps) for p in probs]
@@ -60,8 +56,8 @@ def exact_quantiles_long(
         F.percentile_approx("v", F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("approx"),
     )
     k = len(probs)
-    bounds = stats.select(
-        *keys, "n",
+    return stats.select(
+        *keys, "n", "vmin", "vmax",
         F.explode(F.array(*[
             F.struct(
                 F.lit(i).alias("prob_index"),
@@ -71,26 +67,48 @@ def exact_quantiles_long(
             )
             for i, p in enumerate(probs)
         ])).alias("b"),
-    ).select(*keys, "n", "b.*")
-    bounds = bounds.withColumn("pos", F.col("prob") * (F.col("n") - 1))
-    bounds = bounds.withColumn("k_lo", F.floor("pos").cast("long")).withColumn("k_hi", F.ceil("pos").cast("long"))
-    if keys == ["column_name", "ordinal"]:
-        # Global quantiles: the bracket table has one row per column and probability.
-        small = F.broadcast(bounds)
+    ).select(*keys, "n", "vmin", "vmax", "b.*")
+
+
+def _values_at_ranks(values: DataFrame, bounds: DataFrame, keys: list[str], dealt: bool) -> DataFrame:
+    """The values at ranks ``k_lo`` and ``k_hi`` of each group, null where they lie outside ``lo`` and ``hi``."""
+    ranks = [*keys, "n", "vmin", "vmax", "prob_index", "prob", "pos", "k_lo", "k_hi"]
+    # All rows below the estimates are counted as one, and so are those above; neither has a value here.
+    side = F.when(F.col("v") < F.col("lo"), -1).when(F.col("v") > F.col("hi"), 1).otherwise(0)
+    counts = values.join(bounds, keys).groupBy(*ranks, side.alias("_side"), F.when(side == 0, F.col("v")).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    order = [F.col("_side"), F.col("_value")]
+    if dealt:
+        reached = running_sum(counts, [*keys, "prob_index"], order, "_rows", "_reached")
     else:
-        # Grouped: broadcast only after checking how many groups there are.
-        bounds = bounds.cache()
-        small = F.broadcast(bounds) if bounds.count() <= BROADCAST_MAX_ROWS else bounds
-    ranks = [*keys, "n", "prob_index", "prob", "pos", "k_lo", "k_hi"]
-    # Rows below the bracket have no value here; they sort first, so running counts include them.
-    inside = F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("_value")
-    counts = values.join(small, keys).where("v <= hi").groupBy(*ranks, inside).agg(F.count(F.lit(1)).alias("_rows"))
-    in_order = Window.partitionBy(*keys, "prob_index").orderBy(F.col("_value").asc_nulls_first())
-    reached = counts.withColumn("_reached", F.sum("_rows").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    agg = reached.groupBy(*ranks).agg(
-        F.min(F.when(F.col("_reached") > F.col("k_lo"), F.struct(F.col("_reached"), F.col("_value"))))["_value"].alias("v_lo"),
-        F.min(F.when(F.col("_reached") > F.col("k_hi"), F.struct(F.col("_reached"), F.col("_value"))))["_value"].alias("v_hi"),
-    )
+        in_order = Window.partitionBy(*keys, "prob_index").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        reached = counts.withColumn("_reached", F.sum("_rows").over(in_order))
+    first = lambda rank: F.min(F.when(F.col("_reached") > F.col(rank), F.struct("_reached", "_value")))["_value"]
+    return reached.groupBy(*ranks).agg(first("k_lo").alias("v_lo"), first("k_hi").alias("v_hi"))
+
+
+def exact_quantiles_long(
+    values: DataFrame,
+    keys: Sequence[str],
+    probs: Sequence[float],
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Exact linear-interpolation quantiles of column ``v`` per ``keys``.
+
+    Returns (keys..., n, prob_index, prob, value) for every key group with at least one value.
+    """
+    probs = [float(p) for p in probs]
+    keys = list(keys)
+    bounds = _rank_bounds(values, keys, probs, accuracy).withColumn("pos", F.col("prob") * (F.col("n") - 1))
+    bounds = bounds.withColumn("k_lo", F.floor("pos").cast("long")).withColumn("k_hi", F.ceil("pos").cast("long")).cache()
+    size, largest = bounds.agg(F.count(F.lit(1)), F.max("n")).first()
+    # Broadcast only after checking how many groups there are.
+    sent = F.broadcast(bounds) if size <= BROADCAST_MAX_ROWS else bounds
+    between = 12 * (largest or 0) / accuracy
+    found = _values_at_ranks(values, sent, keys, between > SORTED_AT_ONCE).cache()
+    outside = F.col("v_lo").isNull() | F.col("v_hi").isNull()
+    if not found.where(outside).isEmpty():
+        everything = found.where(outside).drop("v_lo", "v_hi").withColumns({"lo": F.col("vmin"), "hi": F.col("vmax")})
+        found = found.where(~outside).unionByName(_values_at_ranks(values, everything, keys, True))
     v_lo, v_hi = F.col("v_lo"), F.col("v_hi")
     frac = F.col("pos") - F.col("k_lo")
     diff = v_hi - v_lo
@@ -101,9 +119,7 @@ def exact_quantiles_long(
         .when(frac < 0.5, v_lo + diff * frac)
         .otherwise(v_hi - diff * (1 - frac))
     )
-    missed = F.raise_error(F.lit("a quantile lies outside its estimated bounds")).cast("double")
-    value = F.when(v_lo.isNotNull() & v_hi.isNotNull(), value).otherwise(missed)
-    return agg.select(*keys, "n", "prob_index", "prob", value.alias("value"))
+    return found.select(*keys, "n", "prob_index", "prob", value.alias("value"))
 
 
 def exact_quantiles(
