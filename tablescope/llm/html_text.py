@@ -42,9 +42,9 @@ _IMPLIED = set("p li td th tr dt dd option".split())
 #: Elements whose inside is no text of the page.
 _HIDDEN = set("noscript template svg iframe textarea select".split())
 
-PATH, LAST, WORDS, MEASURES = 96, 24, 32, 6
+PATH, LAST, WORDS, MEASURES = 192, 24, 32, 6
 SIZE = PATH + LAST + WORDS + MEASURES
-HIDDEN = 12
+HIDDEN = 16
 
 
 @lru_cache(1 << 14)
@@ -191,22 +191,28 @@ def _scores(x: np.ndarray, lengths: np.ndarray, weights: list[np.ndarray]) -> tu
     return _sigmoid(both @ weights[2]), both, first, second
 
 
-_JUNK = """nav|ul class="menu"|div id="navigation"|div class="breadcrumbs"|header|div class="site-header"|div class="topbar"|footer|div id="footer"|div class="copyright"
-aside|div class="sidebar"|div class="related posts"|div class="widget"|div class="tags"|div class="share social"|div class="cookie notice"|div id="consent"|div class="banner"|div class="newsletter"|div role="alert"
-div class="ad"|div class="advert"|div class="sponsored"|div id="ads"|div class="promo"|form|form class="search"|div class="login"|div id="comments"|section class="comments"|ol class="commentlist"|div class="comment reply"|div class="pagination"""
+_JUNK = """nav|ul class="menu"|div id="navigation"|div class="breadcrumbs"|header|div class="site-header"|div class="topbar"|div class="masthead"|div class="site title"|footer|div id="footer"|div class="copyright"|div id="bottom"
+aside|div class="sidebar"|div class="related posts"|div class="widget"|div class="tags"|div class="share social"|div class="cookie notice"|div id="consent"|div class="banner"|div class="newsletter"|div class="subscribe"|div role="alert"|div class="toc"|div class="toolbar"
+div class="ad"|div class="advert"|div class="sponsored"|div id="ads"|div class="promo"|form|form class="search"|div class="login"|div id="comments"|section class="comments"|ol class="commentlist"|div class="comment reply"|div class="pagination"|div class="pager"|div class="popular"|div class="categories"
+div id="panel"|div id="head"|div class="navbar"|div class="links"|div class="sections menu"|div id="top"|menu"""
 _ARTICLE = """article|main|article class="post"|div class="content"|div id="content"|div class="article body"|div class="post entry"|section class="story"|div class="text"|div id="main"|div itemprop="articleBody"|div"""
+#: Names that elements around a whole page carry, though they tell nothing about what is inside.
+_AROUND = "page wrapper layout container has sidebar comments open header fixed menu left right column home site footer sticky two with nav ads".split()
+#: Second halves of names such as "ad-slot" or "post-box".
+_HALVES = "bar box slot area block wrap inner list item section".split()
 _MARK = "\x02"
 
 
-def training_pages(n: int, seed: int = 11) -> list[str]:
+def training_pages(n: int, seed: int = 7) -> list[str]:
     """Pages in many layouts with invented words; blocks of the article begin with a mark."""
     draw = random.Random(seed)
     syllables = "ba de fi go lu men tra on er is qu ß é ch ien ou st ly ing".split()
     word = lambda: "".join(draw.choices(syllables, k=draw.randint(1, 4)))
+    common: list[str] = []  # a few words fill much of a page, as in any language
 
-    def text() -> str:
+    def text(lengths: tuple[int, ...] = (1, 3, 8, 20, 60)) -> str:
         """A sentence or a paragraph; now and then one word over and over, a row of cells, or capitals."""
-        words = [word() + draw.choice(["", "", "", ",", "."]) for _ in range(draw.choice([1, 3, 8, 20, 60]))]
+        words = [(draw.choice(common) if draw.random() < 0.4 else word()) + draw.choice(["", "", "", ",", "."]) for _ in range(draw.choice(lengths))]
         style = draw.random()
         words = [words[0]] * len(words) if style < 0.15 else words
         joined = (" | " if 0.15 < style < 0.2 else " ").join(words).capitalize() + draw.choice(["", ".", "."])
@@ -214,41 +220,91 @@ def training_pages(n: int, seed: int = 11) -> list[str]:
 
     junk_kinds, article_kinds = re.split(r"[|\n]", _JUNK), _ARTICLE.split("|")
     wrap = lambda kind, inner: f"<{kind}>{inner}</{kind.split()[0]}>"
+    own = lambda kind, *lengths: wrap(kind, _MARK + text(lengths or (1, 3, 8, 20, 60)))
+    neutral = lambda: draw.choice(["div", "div", f'div class="{word()}"', f'div id="{word()}"', f'div class="{word()} {word()}"', f'section class="{word()}"'])
+
+    def named(kinds: list[str]) -> str:
+        """One of the kinds, now and then with a longer name."""
+        kind = draw.choice(kinds)
+        return f'{kind[:-1]}-{draw.choice(_HALVES)}"' if kind.endswith('"') and draw.random() < 0.4 else kind
+
+    def links() -> str:
+        found = [f'<a href="/{word()}">{text() if draw.random() < 0.2 else word()}</a>' for _ in range(draw.randint(1, 7))]
+        if draw.random() < 0.5:
+            return draw.choice([" ", "<br>", " | "]).join(found)
+        listed = "".join(wrap("li", a) for a in found)
+        return wrap("ul", listed) if draw.random() < 0.7 else listed
 
     def junk() -> str:
-        style = draw.choice(["links", "list", "text", "text", "plain"])
-        if style in ("links", "list"):
-            links = [f'<a href="/{word()}">{text() if draw.random() < 0.2 else word()}</a>' for _ in range(draw.randint(1, 7))]
-            inner = "".join(wrap("li", a) for a in links) if style == "list" else " ".join(links)
-            inner = wrap("ul", inner) if style == "list" and draw.random() < 0.7 else inner
+        style = draw.choice(["links", "links", "text", "text", "list", "plain"])
+        if style == "links":
+            inner = draw.choice(["", "", wrap("h3", word())]) + links()
+        elif style == "text":
+            inner = "".join(wrap(draw.choice(["p", "p", "div", "h3"]), text()) for _ in range(draw.randint(1, 4)))
+        elif style == "list":
+            inner = "".join(wrap("li", wrap("p", text())) for _ in range(draw.randint(1, 4)))
         else:
-            inner = "".join(wrap(draw.choice(["p", "p", "div", "h3"]), text()) for _ in range(draw.randint(1, 4))) if style == "text" else draw.choice(["", "&copy; "]) + text()
-        return wrap(draw.choice(junk_kinds), inner)
+            inner = draw.choice(["", "&copy; "]) + text()
+        return wrap(named(junk_kinds), inner)
+
+    def edge() -> str:
+        """What stands before or after the article: named parts, or links and a copyright line without a name."""
+        if draw.random() < 0.8:
+            return junk()
+        return wrap(draw.choice([neutral(), "p", "center"]), links() if draw.random() < 0.7 else f"&copy; {text((1, 3))}")
+
+    def part() -> str:
+        """A paragraph or another part of an article."""
+        kind = draw.choice(["p"] * 14 + ["h2", "h3", "ul", "ul", "ul", "blockquote", "pre", "td", "div", "div", "table", "figure", "dl", "section"])
+        if kind == "ul":
+            return wrap(draw.choice(["ul", "ol"]), "".join(own("li") for _ in range(draw.randint(1, 5))))
+        if kind == "table":
+            rows = (own(draw.choice(["th", "td"]), 1, 3) + own("td", 1, 3, 8) for _ in range(draw.randint(1, 5)))
+            return wrap(draw.choice(["table", f'table class="{word()}"']), "".join(wrap("tr", row) for row in rows))
+        if kind == "figure":
+            return draw.choice([wrap("figure", "<img>" + own("figcaption", 3, 8)), wrap('div class="image"', "<img>" + own('p class="caption"', 3, 8))])
+        if kind == "dl":
+            return wrap("dl", "".join(own("dt", 1, 3) + own("dd", 3, 8, 20) for _ in range(draw.randint(1, 4))))
+        if kind == "section":
+            return wrap(neutral(), own("h2", 1, 3) + "".join(own("p") for _ in range(draw.randint(1, 3))))
+        one = _MARK + text((1, 3, 8, 20, 20, 60, 60, 200))
+        one = draw.choice([one, one, one, f"<b>{one}<br>", f'{one} <a href="/x">{text()}</a>'])
+        return f"<{kind}>{one}" + (f"</{kind}>" if kind == "div" else draw.choice(["", f"</{kind}>", f"</{kind}>", f"</{kind}>"]))
 
     def article() -> str:
-        parts = [f"<h{draw.randint(1, 2)}>{_MARK}{text()}</h1>"] if draw.random() < 0.8 else []
-        for _ in range(draw.choice([0, 1, 2, 5, 12])):
-            kind, own = draw.choice(["p"] * 8 + ["h2", "ul", "ul", "blockquote", "pre", "td"]), _MARK + text()
-            if kind == "ul":
-                parts.append(wrap(draw.choice(["ul", "ol"]), "".join(f"<li>{_MARK}{text()}</li>" for _ in range(draw.randint(1, 5)))))
-                continue
-            own = draw.choice([own, own, own, f"<b>{own}<br>", f'{own} <a href="/x">{text()}</a>'])
-            parts.append(f"<{kind}>{own}" + draw.choice(["", f"</{kind}>", f"</{kind}>", f"</{kind}>"]))
+        title = own(f"h{draw.randint(1, 2)}") if draw.random() < 0.8 else ""
+        parts = [wrap("header", title) if title and draw.random() < 0.1 else title]
+        if draw.random() < 0.1:
+            parts.append(own(draw.choice(["div", f'p class="{word()}"', 'div class="date"', "time"]), 1, 3))
+        for _ in range(draw.choice([0, 1, 2, 3, 5, 5, 12, 30])):
+            parts.append(part())
             if draw.random() < 0.08:
                 parts.append(junk())
-        return wrap(draw.choice(article_kinds), "".join(parts) or f"<p>{_MARK}{text()}</p>")
+        inner = "".join(parts) or own("p")
+        for _ in range(draw.choice([0, 0, 0, 1, 2])):
+            inner = wrap(neutral(), inner)
+        return wrap(named(article_kinds) if draw.random() < 0.6 else neutral(), inner)
+
+    def around() -> str:
+        return draw.choice(["", "", f' class="{" ".join(draw.sample(_AROUND, draw.randint(1, 4)))}"'])
 
     pages = []
     for _ in range(n):
-        before, after = ("".join(junk() for _ in range(draw.randint(0, 4))) for _ in range(2))
-        body = before + article() + after
-        body = wrap("div" + draw.choice(["", ' class="page"', ' id="wrapper"']), body) if draw.random() < 0.4 else body
-        pages.append(f"<html><head><title>{text()}</title></head><body>{body}</body></html>")
+        common[:] = [word() for _ in range(8)]
+        before, after = ("".join(edge() for _ in range(draw.randint(0, 4))) for _ in range(2))
+        if draw.random() < 0.12:
+            side, cells = wrap("td", draw.choice([links(), wrap("table", wrap("tr", wrap("td", links())))])), wrap("td", article())
+            body = before * (draw.random() < 0.5) + wrap("table", wrap("tr", draw.choice([side + cells, cells + side]))) + after * (draw.random() < 0.5)
+        else:
+            body = before + article() + after
+        for _ in range(draw.choice([0, 0, 1, 2])):
+            body = wrap("div" + around(), body)
+        pages.append(f"<html><head><title>{text()}</title></head><body{around()}>{body}</body></html>")
     return pages
 
 
 @cache
-def train(pages: int = 800, rounds: int = 30, batch: int = 50) -> list[np.ndarray]:
+def train(pages: int = 2000, rounds: int = 24, batch: int = 50) -> list[np.ndarray]:
     """Weights of both reading directions and of the decision, fitted to the training pages."""
     marked = training_pages(pages)
     parsed = [([_MARK in t for t in page_blocks(page)[0]], page_blocks(page.replace(_MARK, ""))[1]) for page in marked]
@@ -269,7 +325,10 @@ def train(pages: int = 800, rounds: int = 30, batch: int = 50) -> list[np.ndarra
             back = _slope(_reversed(x, lengths), weights[1], second, _reversed(outputs[:, :, HIDDEN:], lengths))
             slopes = [_slope(x, weights[0], first, outputs[:, :, :HIDDEN]), back, np.tensordot(error, both, 2)]
             turn, rate = turn + 1, 0.015 * (1 - passed / rounds)
+            # a single odd batch must not throw the weights far off
+            steep = max(1.0, 4 * float(np.sqrt(sum((slope**2).sum() for slope in slopes))))
             for k, slope in enumerate(slopes):
+                slope = slope / steep
                 mean[k] = 0.9 * mean[k] + 0.1 * slope
                 spread[k] = 0.99 * spread[k] + 0.01 * slope**2
                 weights[k] = weights[k] - rate * (mean[k] / (1 - 0.9**turn)) / (np.sqrt(spread[k] / (1 - 0.99**turn)) + 1e-8)

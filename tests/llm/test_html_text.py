@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+from layout_pages import PAGES, expected, plain
 
 from tablescope.llm import html_text
 from tablescope.llm.html_text import SIZE, _read, _slope, article_texts, extract_articles, page_blocks, train, training_pages
@@ -55,6 +56,14 @@ def test_unseen_layouts():
     assert right / total > 0.96
 
 
+def test_layouts_written_by_hand():
+    found = {name: article_texts([plain(page)], train())[0].split("\n\n") for name, page in PAGES.items()}
+    whole = [name for name, page in PAGES.items() if found[name] == expected(page)]
+    wrong = sum(len(set(found[name]) ^ set(expected(page))) for name, page in PAGES.items())
+    assert len(whole) >= 20 and wrong <= 5
+    assert {"encyclopedia", "layout table", "figure", "recipe", "forum question"} <= set(whole)
+
+
 def test_odd_pages(spark):
     odd = [PAGE, None, "", "<", "<div", "<p>" * 3000, "<!-- never closed", "<article>" + "<p>Long text of a page, and more.</p>" * 5000 + "</article>", PAGE]
     frame = spark.createDataFrame([(k, "u", p, "x") for k, p in enumerate(odd)], "page_id long, url string, html string, text string")
