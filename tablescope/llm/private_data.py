@@ -31,6 +31,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"\S+")
 #: How many words around one with a digit are read with it.
 REACH = 2
+#: How many digits a telephone number may have, with or without area and country.
+PHONE_DIGITS = range(7, 16)
 
 #: Training rows, all made up: spans are marked as [kind:text].
 EXAMPLES = """
@@ -49,6 +51,16 @@ appelez le [phone:04 91 55 01 83] demain
 telefon [phone:089 5550142] oder schreiben
 llame al [phone:91 555 01 36] por la tarde
 call [phone:555-0134] now
+phone [phone:04 55 01 28 16] or come by
+phone: [phone:02 55 01 93 40]
+call [phone:05 55 01 62 09] after lunch
+mobile [phone:07 55 01 37 84] is best
+telephone [phone:03 55 01 70 52], ask for me
+my number is [phone:06 55 01 15 38]
+please phone [phone:08 55 01 46 71] tonight
+you may phone [phone:09 55 01 82 13] tomorrow
+ring [phone:0555 010 4417] at noon
+ring [phone:0205 550 1138] today
 or [phone:(555)010-6612] today
 address [ip:2001:db8::8a2e:370:7334] was blocked
 login from [ip:2001:db8:85a3::7334] at noon
@@ -98,6 +110,24 @@ score 3-2 after 90 minutes
 19 20 21 22 23 24 25
 0.25 0.50 0.75 1.00
 section 12.4.1.7.3 applies
+tracking number 555 010 7261 is on its way
+tracking 4410 5501 9937 left the depot
+track parcel 555-013-8820 here
+parcel 020 5501 4417 arrives today
+shipment 555-017-3942 was delayed
+order 555-014-6093 has shipped
+order number 555-018-2257 was paid
+order no. 0550 155 0193 is ready
+your order 212 555 0164 is packed
+invoice number 555-011-9046 is due
+invoice 030 555 0128 was sent
+ticket 555-019-4431 is closed
+case number 555-016-7508 was opened
+reference 0170 5550 188 in your letter
+article number 555 012 3390 is sold out
+serial number 555-015-8812 on the back
+account number 555 0177 2043 at the bank
+customer number 089 5550 162
 born 1961 in a town of 2300
 """
 
@@ -302,6 +332,9 @@ def find_spans(texts: list[str | None], weights: tuple[np.ndarray, np.ndarray])
             part = texts[k][low:high]
             low += len(part) - len(part.lstrip("\"'<[{,;:.=#$%&!?"))
             high -= len(part) - len(part.rstrip("\"'>]},;:.=#$%&!?"))
+            digits = sum(map(str.isdigit, texts[k][low:high]))
+            if KINDS[labels[first] - 1] == "phone" and digits not in PHONE_DIGITS:
+                continue
             if low < high and all(high <= s[0] or low >= s[2] for s in found[k]) and _HAS_DIGIT.search(texts[k], low, high):
                 found[k].append((low, KINDS[labels[first] - 1], high, False))
     return [sorted(spans, key=lambda s: (s[0], KINDS.index(s[1]))) for spans in found]

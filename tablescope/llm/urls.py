@@ -40,7 +40,10 @@ EXAMPLES = {
         signin verify; login verify; unlock account; secure login update; wallet verify; wallet recovery phrase; verify bank account; verify my identity; bank login confirm;
         refund claim; claim reward; claim prize; phishing;
         cialis; xanax; tramadol; steroids; no prescription; nude; naked; erotic; webcam girls; hookup; milf; fetish; escort; camgirls;
-        malware; spyware; botnet; hacked accounts; cheats; serial keys; counterfeit; fake passports; fake diplomas; forex signals; airdrop; ponzi; miracle cure""",
+        malware; spyware; botnet; hacked accounts; cheats; serial keys; counterfeit; fake passports; fake diplomas; forex signals; airdrop; ponzi; miracle cure;
+        sportsbook; sportsbook odds; bookmakers; poker room; pokies; pokies bonus; darknet; darknet shop; darknet vendors; dark web market; stolen cards; carding; hot girls; hot singles; singles near you; girls near me;
+        hot babes; sexy girls; discount pills; discount viagra; discount meds; cheap pharma; pharma pills; opioids; ransomware; ransomware kit; ransom; pay ransom; exploit kit; phishing kit; keylogger; trojan; ddos; booter; stresser;
+        essay mill; buy essays; buy backlinks; backlinks; get followers; instant loans; credit loans; quick cash; cash advance; earn cash; double your money; pyramid scheme""",
     ALLOW: """city news; daily news; world report; science blog; travel blog; food blog; book review; film review; open source;
         software docs; user guide; public library; local history; art museum; high school; state university; health service; weather report;
         garden club; music lessons; photo album; football club; sports news; research papers; free software; free library; online course;
@@ -49,7 +52,10 @@ EXAMPLES = {
         account; account help; my account; login; login page; signin; password help; reset; update; updates; security updates; secure; savings bank; wallet;
         machines; machine tools; keys; girls school; phrase book; prescription; pharmacy; hospital; medicine; doctors; clinic; cure; refund policy; claim form;
         reward; prize; nobel prize; winner; signals; passports; diplomas; recovery; church; travel guide; hotel; railway; theatre; kitchen; bakery; village;
-        children; parents; teachers; engineering; physics; biology; chemistry; mathematics; law; government; parliament; election; council; charity; volunteers""",
+        children; parents; teachers; engineering; physics; biology; chemistry; mathematics; law; government; parliament; election; council; charity; volunteers;
+        sex education; sex differences; sexual health; adult education; adult learners; adult literacy; literacy; education; cash flow; cashflow; petty cash; accounting; bookkeeping; audit;
+        credit union; student loans; loans and grants; farmers market; student discount; pharma research; girls football; girls choir; singles tennis;
+        schools near you; tool kit; drug policy; drug research; essay; essays; web design; dark matter; room; credit; mill""",
 }
 _PARTS = re.compile(r"[^\W\d_]+")
 #: Parts of host names that say nothing about a site.

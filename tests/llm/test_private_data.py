@@ -51,6 +51,15 @@ def test_model_learns_its_examples_and_finds_unseen_numbers():
     assert find_spans(["in 2017 about 450 people", None, ""], weights) == [[], [], []]
 
 
+def test_other_numbers_are_no_phone_numbers():
+    # all numbers are made up for the test
+    phones = ["you can phone 01 55 01 23 17 tonight", "my mobile: 07 31 55 01 94 thanks", "fax (040) 555 01 18", "contact 303 555 0112 for help"]
+    others = ["your tracking number 415 555 0171 was scanned", "order number 303-555-0112 will arrive", "the parcel 020 5501 4420 is late", "ticket number 415-555-0199 was closed", "we sold 415 555 units"]
+    weights = train()
+    assert [text for text, spans in zip(phones, find_spans(phones, weights)) if [s[1] for s in spans] != ["phone"]] == []
+    assert [text for text, spans in zip(others, find_spans(others, weights)) if spans] == []
+
+
 def test_examples_hold_no_numbers_of_the_documents(data_root):
     texts = "\n".join(t or "" for t in pq.read_table(f"{data_root}/sf0.1/documents.parquet", columns=["text"])["text"].to_pylist())
     assert not [n for n in re.findall(r"[0-9]{12,}", EXAMPLES) if n in texts]

@@ -26,6 +26,13 @@ def test_other_kinds_of_unwanted_sites():
     assert all(MODEL.unwanted(host, "/en/1") <= 0.5 for host in good)
 
 
+def test_wanted_sites_that_share_words_with_unwanted_ones():
+    bad = ["livesportsbook.com", "darknetlinks.org", "sexygirlschat.com", "cheapbacklinks.com", "instantcashloans.com", "bookmakerodds.com", "stolencardshop.net", "buyessaysfast.com"]
+    good = ["adulteducation.org", "farmersmarket.org", "discountbooks.com", "pharmaresearch.org", "girlsfootball.com", "toolkit.org", "sexualhealth.org", "pettycash.org"]
+    assert [host for host in bad if MODEL.unwanted(host, "/en/1") <= 0.5] == []
+    assert [host for host in good if MODEL.unwanted(host, "/en/1") > 0.5] == []
+
+
 def test_words_of_pages_guide_the_split(spark):
     text = "<p class='casino'>Windows and doors, a window, the Adsorption of gas.</p>" * 50
     rows = [(1, "http://windowbets.example.com/", text), (2, "http://windows.example.com/", text), (3, "http://adsorption.example.com/", None)]
