@@ -65,3 +65,12 @@ def test_pieces_hold_the_ids_of_their_documents(spark, tokenizer_path):
             ends = np.cumsum([n for _, n in sorted(pieces)])
             assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 2048
     assert packing_report(frame.limit(0)).count() == 0
+
+
+def test_very_long_white_space(spark, tokenizer_path):
+    text = "a" + " " * 1_500_000 + "b"
+    ids = Tokenizer.from_file(tokenizer_path).encode(text, add_special_tokens=False).ids + [1]
+    frame = spark.createDataFrame([(1, "short"), (2, "a")], "doc_id long, text string")
+    frame = frame.selectExpr("doc_id", "if(doc_id = 2, concat('a', repeat(' ', 1500000), 'b'), text) as text")
+    found = pack_documents(frame, tokenizer_path, with_ids=True).where("doc_id = 2").orderBy("start").collect()
+    assert [i for piece in found for i in piece.ids] == ids
