@@ -8,6 +8,7 @@ bounded-memory quantiles; distinct values and top values from the shared value c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,23 +126,35 @@ def profile_columns(catalog: DataFrame) -> DataFrame:
     )
 
 
-def sample_values(df: DataFrame, order_by: Sequence[str], k: int = 5) -> DataFrame:
+def sample_values(df: DataFrame, order_by: Sequence[str], k: int = 5, head_rows: int = 1000) -> DataFrame:
     """First ``k`` distinct non-null values of every column in ``order_by`` row order, as text.
 
-    Each distinct value keeps its first position (a min over the ordering key); the top ``k``
-    per column are then taken with a ranking window whose limit Spark applies before the
-    shuffle, so a column with billions of distinct values still sends only k rows per task.
+    Most columns show ``k`` values within the first ``head_rows`` rows. For the others each
+    further pass over all rows finds the earliest value not seen yet. A task keeps one
+    value per column, so nothing is sorted or shuffled however many distinct values there are.
     """
     names = df.columns
-    keyed = df.select(F.struct(*[q(c) for c in order_by]).alias("_key"), *[q(c) for c in names])
-    long = keyed.select("_key", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"), as_text(q(c), df.schema[c].dataType).alias("value"))
-        for i, c in enumerate(names)
-    ])).alias("s")).select("_key", "s.*").where(F.col("value").isNotNull())
-    first = long.groupBy("ordinal", "column_name", "value").agg(F.min("_key").alias("_first"))
-    w = Window.partitionBy("column_name").orderBy(F.col("_first").asc(), F.col("value").asc())
-    ranked = first.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("ordinal", "column_name", F.col("rank").cast("int").alias("rank"), "value")
+    key = F.struct(*[q(c) for c in order_by]).alias("key")
+    texts = [as_text(q(c), df.schema[c].dataType) for c in names]
+    head = df.orderBy(*[q(c) for c in order_by]).limit(head_rows).select(key, F.array(*texts).alias("texts")).collect()
+    if len(head) == head_rows:  # more rows may share the last key
+        head = [row for row in head if row["key"] != head[-1]["key"]]
+    found: list[list[str]] = [[] for _ in names]
+    for _, rows in groupby(head, lambda row: row["key"]):
+        for values, new in zip(found, zip(*[row["texts"] for row in rows])):
+            values += sorted({v for v in new if v is not None}.difference(values))[: k - len(values)]
+    short = [i for i, values in enumerate(found) if len(values) < k]
+    while short:
+        earliest = [
+            F.min(F.when(texts[i].isNotNull() & ~texts[i].isin(found[i]), F.struct(key, texts[i].alias("text"))))["text"].alias(f"v{i}")
+            for i in short
+        ]
+        new = {i: value for i, value in zip(short, df.agg(*earliest).first()) if value is not None}
+        for i, value in new.items():
+            found[i].append(value)
+        short = [i for i in new if len(found[i]) < k]
+    rows = [(i, c, rank, value) for i, c in enumerate(names) for rank, value in enumerate(found[i], 1)]
+    return df.sparkSession.createDataFrame(rows, "ordinal int, column_name string, rank int, value string")
 
 
 def profile_datetime(df: DataFrame, columns: Sequence[str]) -> DataFrame:
