@@ -1,0 +1,20 @@
+"""Shuffle sizes that follow the size of a table."""
+
+from tablescope.session import widen_shuffles
+
+SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def test_larger_tables_widen_shuffles_and_smaller_ones_keep_them(spark):
+    before = spark.conf.get(SETTING, None)
+    spark.conf.unset(SETTING)
+    try:
+        found = []
+        for splits in (1, 30, 2):
+            widen_shuffles(spark.range(0, 100, 1, splits), per_split=4)
+            found.append(spark.conf.get(SETTING, None))
+        assert found == [None, "120", "120"]
+    finally:
+        spark.conf.unset(SETTING)
+        if before:
+            spark.conf.set(SETTING, before)
