@@ -1,0 +1,34 @@
+"""Values are counted column by column, so that no task holds the values of a whole table."""
+
+from tablescope.operators.catalog import column_catalog, value_counts
+from tablescope.operators.cleaning import impute_mode
+from tablescope.operators.quality import distinct_counts
+
+# made up for the test
+ROWS = [("b", 1, "$5"), ("a", 1, " 7 EUR "), ("a", None, "+1 555 010 9999"), ("b", 2, "x@y.example"), (None, 2, "2024-02-30"), (None, 2, "2024-02-29")]
+
+
+def _table(spark):
+    return spark.createDataFrame(ROWS, "name string, n int, note string")
+
+
+def test_each_column_is_counted_alone(spark, capsys):
+    counts = value_counts(_table(spark))
+    got = {(r.ordinal, r.column_name, r.value): r.cnt for r in counts.where("column_name <> 'note'").collect()}
+    assert got == {(0, "name", "a"): 2, (0, "name", "b"): 2, (0, "name", None): 2, (1, "n", "1"): 2, (1, "n", "2"): 3, (1, "n", None): 1}
+    for frame in (counts, distinct_counts(_table(spark), ["name", "n"]), column_catalog(_table(spark))):
+        frame.explain()
+        assert "Generate explode" not in capsys.readouterr().out
+
+
+def test_figures_by_column_equal_those_of_the_whole_table(spark):
+    df = _table(spark)
+    alone = {r.column_name: r.asDict() for r in column_catalog(df).collect()}
+    assert alone == {r.column_name: r.asDict() for r in column_catalog(df, value_counts(df)).collect()}
+    note = alone["note"]
+    assert [round(note[rate] * 6) for rate in ("date_rate", "email_rate", "currency_rate", "phone_rate")] == [1, 1, 2, 3]
+
+
+def test_smallest_of_equally_frequent_values_is_the_mode(spark):
+    rows = impute_mode(_table(spark), ["name", "n", "note"]).collect()
+    assert [tuple(r) for r in rows] == [("name", "a", 2), ("n", "2", 1)]
