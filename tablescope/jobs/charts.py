@@ -9,7 +9,7 @@ from tablescope.functions.staging import stage
 from tablescope.jobs.common import ORDER_ROW_ORDER, ORDERS, orders
 from tablescope.operators import charts as CH
 from tablescope.operators import dashboard
-from tablescope.operators.catalog import collect_types, column_catalog, typed_catalog
+from tablescope.operators.catalog import collect_types, column_catalog, typed_catalog, value_counts
 from tablescope.operators.cleaning import NUMERIC_KINDS, clean
 from tablescope.session import output_path
 from tablescope.sources.tables import union_tables
@@ -183,10 +183,12 @@ def radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered chart specifications for the order export, first twelve."""
     df = orders(spark, data_dir)
-    cat = typed_catalog(df).cache()
+    counts = value_counts(df).cache()
+    cat = typed_catalog(df, counts).cache()
     types = collect_types(cat)
     distinct = {r["column_name"]: r["distinct"] for r in cat.select("column_name", "distinct").collect()}
     specs = CH.recommend_charts(types, distinct, df.columns)
+    counts.unpersist()
     cat.unpersist()
     return spark.createDataFrame(specs, "position int, chart_type string, x string, y string, size string")
 
