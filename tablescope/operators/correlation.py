@@ -8,12 +8,20 @@ complete rows, and the whole matrix is one pass with no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import is_numeric, numeric_columns, q
+from tablescope.functions.staging import stage
+from tablescope.session import ship_package
+
+# Most points that one task orders to count discordant pairs.
+CELLS_AT_ONCE = 1_000_000
 
 
 def _pairs(columns: Sequence[str]) -> list[tuple[int, int]]:
@@ -197,8 +205,6 @@ def average_ranks_weighted(values: DataFrame, keys: Sequence[str], partitions: i
 
 
 def _ranks_from_counts(counts: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    from tablescope.functions.staging import stage
-
     spark = counts.sparkSession
     keys = list(keys)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -223,26 +229,68 @@ def spearman_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     return mirror(pairs.unionByName(diag))
 
 
-def dense_ranks(values: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """(keys..., v, rank): 1-based dense rank of each distinct ``v`` within its key group (distributed)."""
-    distinct = values.select(*keys, "v").distinct().withColumn("cnt", F.lit(1).cast("long"))
-    ranks = _ranks_from_counts(distinct, keys, partitions)
-    return ranks.select(*keys, "v", F.col("rank").cast("long").alias("rank"))
+def larger_before(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For every place the weight of all earlier places with larger values; ``values`` are 0, 1, 2... in any order."""
+    v, w, found = values, weights, np.zeros(len(values), np.int64)
+    for bit in reversed(range(len(values).bit_length())):
+        # Places are sorted by the higher bits of their values by now; those that share these bits begin at ``start``.
+        start, high = v >> (bit + 1) << (bit + 1), v >> bit & 1
+        weight, ones = (np.append(0, np.cumsum(n)) for n in (w * high, high))
+        found = found + (1 - high) * (weight[:-1] - weight[start])
+        before = ones[:-1] - ones[start]
+        place = np.where(high == 1, start + (1 << bit) + before, np.arange(len(v)) - before)
+        moved = np.empty((3, len(v)), np.int64)
+        moved[:, place] = v, w, found
+        v, w, found = moved
+    return found[values]
+
+
+def discordant(cells: pd.DataFrame, x: str, y: str) -> np.ndarray:
+    """For every cell the row pairs it forms with cells of its ``pair`` that are smaller in ``x`` and larger in ``y``."""
+    pair, first, second, w = (cells[c].to_numpy() for c in ("pair", x, y, "w"))
+    by_x = np.lexsort((second, first, pair))
+    by_y = np.lexsort((first[by_x], second[by_x], pair[by_x]))
+    place = np.empty(len(cells), np.int64)
+    place[by_y] = np.arange(len(cells))
+    out = np.empty(len(cells))
+    out[by_x] = larger_before(place, w[by_x]) * w[by_x].astype(float)
+    return out
+
+
+def discordant_pairs(cells: DataFrame, ranges: int) -> DataFrame:
+    """(pair, nd): how many row pairs of each ``pair`` are ordered one way in ``a`` and the other way in ``b``.
+
+    ``cells`` are different points (pair, a, b) with their rows ``w``. They are dealt into ranges of a, then
+    into ranges of b. Pairs within one range are counted by the task that holds it, all others from
+    the rows where ranges of a and of b meet.
+    """
+    ship_package(cells.sparkSession)
+
+    def within_a(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.concat([pd.DataFrame({"pair": [], "a": [], "b": [], "w": [], "range_a": []}, dtype="int64"), *batches])
+        yield held.assign(nd=discordant(held, "a", "b"))
+
+    def within_b(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.concat([pd.DataFrame({"pair": [], "range_a": [], "b": [], "w": [], "nd": [], "range_b": []}, dtype="int64"), *batches])
+        held["nd"] += discordant(held, "range_a", "b")
+        yield held.groupby(["pair", "range_a", "range_b"], as_index=False)[["w", "nd"]].sum()
+
+    def between(met: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"pair": met["pair"][:1], "nd": [met["nd"].sum() + discordant(met, "range_a", "range_b").sum()]})
+
+    by_a = cells.repartitionByRange(ranges, "pair", "a", "b").withColumn("range_a", F.spark_partition_id())
+    by_a = stage(by_a.mapInPandas(within_a, "pair int, a double, b double, w long, range_a int, nd double"), "ranges", sampled=False)
+    by_b = by_a.repartitionByRange(ranges, "pair", "b", "a").withColumn("range_b", F.spark_partition_id())
+    met = by_b.select("pair", "range_a", "b", "w", "nd", "range_b").mapInPandas(within_b, "pair int, range_a int, range_b int, w long, nd double")
+    return met.groupBy("pair").applyInPandas(between, "pair int, nd double")
 
 
 def kendall_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> DataFrame:
     """Exact Kendall tau-b of every unordered pair on the pair's complete rows.
 
-    Values become dense ranks (rx, ry) and repeated points collapse into weighted cells. The
-    discordant pairs (x smaller and y larger) are the inversions of ry in rx order, counted
-    level by level as in a merge sort: at level l each cell belongs to block
-    (rx - 1) >> (l + 1) and to its left or right half; a right cell is discordant with every
-    left cell of its block that has a larger ry. All levels are counted in one distributed
-    running sum, O(n log n) work with no block gathered into one task. Ties enter through
-    the tau-b counts n1, n2 (tied in x, in y) and n3 (tied in both).
+    Repeated points collapse into weighted cells, which are shuffled twice to count the discordant
+    pairs. Ties enter through the tau-b counts n1, n2 (tied in x, in y) and n3 (tied in both).
     """
-    from tablescope.functions.ordering import running_sum
-
     cols = list(columns)
     pairs = _pairs(cols)
     items = [
@@ -251,34 +299,15 @@ def kendall_long(df: DataFrame, columns: Sequence[str], digits: int = 4) -> Data
     ]
     rows = df.select(F.explode(F.array(*items)).alias("s")).select("s.*").where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
-    grid = rows.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("w"))
-    xr = dense_ranks(grid.select("pair", F.col("a").alias("v")), ["pair"]).select(
-        "pair", F.col("v").alias("a"), F.col("rank").alias("rx"))
-    yr = dense_ranks(grid.select("pair", F.col("b").alias("v")), ["pair"]).select(
-        "pair", F.col("v").alias("b"), F.col("rank").alias("ry"))
-    cells = grid.join(xr, ["pair", "a"]).join(yr, ["pair", "b"]).select("pair", "rx", "ry", "w")
-    cells = stage_cells(cells)
+    cells = stage(rows.groupBy("pair", "a", "b").agg(F.count(F.lit(1)).alias("w")), "kendall_cells", sampled=False)
     # Tie counts.
-    by_x = cells.groupBy("pair", "rx").agg(F.sum("w").alias("t")).groupBy("pair").agg(
-        F.sum(pairs_among("t")).alias("n1"), F.sum("t").alias("n"), F.max("rx").alias("max_rx"))
-    by_y = cells.groupBy("pair", "ry").agg(F.sum("w").alias("t")).groupBy("pair").agg(
+    by_x = cells.groupBy("pair", "a").agg(F.sum("w").alias("t")).groupBy("pair").agg(
+        F.sum(pairs_among("t")).alias("n1"), F.sum("t").alias("n"))
+    by_y = cells.groupBy("pair", "b").agg(F.sum("w").alias("t")).groupBy("pair").agg(
         F.sum(pairs_among("t")).alias("n2"))
     by_xy = cells.groupBy("pair").agg(F.sum(pairs_among("w")).alias("n3"))
-    # Merge-sort levels: one row per cell and level.
-    max_levels = by_x.agg(F.max("max_rx")).first()[0] or 1
-    n_levels = max(1, int(max_levels - 1).bit_length())
-    lv = cells.select("pair", "rx", "ry", "w", F.explode(F.sequence(F.lit(0), F.lit(n_levels - 1))).alias("lvl"))
-    lv = lv.select("pair", "lvl", "ry", "w",
-                   F.expr("shiftright(rx - 1, lvl + 1)").alias("blk"),
-                   F.expr("shiftright(rx - 1, lvl) & 1").alias("side"))
-    per = lv.groupBy("pair", "lvl", "blk", "ry").agg(
-        F.sum(F.when(F.col("side") == 0, F.col("w")).otherwise(0)).alias("lw"),
-        F.sum(F.when(F.col("side") == 1, F.col("w")).otherwise(0)).alias("rw"),
-    )
-    # Left weight at strictly larger ry: running sum in descending ry, minus the row itself.
-    run = running_sum(per, ["pair", "lvl", "blk"], [F.col("ry").desc()], "lw", "cum")
-    disc = run.groupBy("pair").agg(F.sum(F.col("rw").cast("double") * (F.col("cum") - F.col("lw"))).alias("nd"))
-    stats = by_x.join(by_y, "pair").join(by_xy, "pair").join(disc, "pair", "left")
+    ranges = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(cells.count() / CELLS_AT_ONCE))
+    stats = by_x.join(by_y, "pair").join(by_xy, "pair").join(discordant_pairs(cells, ranges), "pair", "left")
     n0 = pairs_among("n")
     nd = F.coalesce(F.col("nd"), F.lit(0.0))
     nc = n0 - F.col("n1") - F.col("n2") + F.col("n3") - nd
@@ -298,12 +327,6 @@ def pairs_among(count: str) -> F.Column:
     return n * (n - 1) / 2
 
 
-def stage_cells(cells: DataFrame) -> DataFrame:
-    from tablescope.functions.staging import stage
-
-    return stage(cells, "kendall_cells")
-
-
 def kendall_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Kendall tau-b matrix over measures with at least 2 distinct values; every ordered pair, 4 dp.
 

@@ -106,3 +106,12 @@ def test_kendall_matches_brute_force(spark):
     keep = ~pdf["z"].isna()
     assert m[("z", "x")] == round(_kendall_brute(pdf["x"][keep].to_numpy(), pdf["z"][keep].to_numpy()), 4)
     assert m[("x", "x")] == 1.0
+
+
+def test_discordant_pairs_within_and_between_ranges(spark):
+    rng = np.random.default_rng(4)
+    points = [(p, float(a), float(b), int(rng.integers(1, 4))) for p in range(2) for a in range(12) for b in range(9) if rng.random() < 0.6]
+    cells = spark.createDataFrame(points, "pair int, a double, b double, w long")
+    want = {p: sum(v * w for q, a, b, v in points for r, c, d, w in points if q == r == p and a < c and b > d) for p in range(2)}
+    for ranges in (1, 7):
+        assert {r["pair"]: r["nd"] for r in CR.discordant_pairs(cells, ranges).collect()} == want
