@@ -183,12 +183,10 @@ def radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered chart specifications for the order export, first twelve."""
     df = orders(spark, data_dir)
-    counts = value_counts(df).cache()
-    cat = typed_catalog(df, counts).cache()
+    cat = typed_catalog(df, value_counts(df)).cache()
     types = collect_types(cat)
     distinct = {r["column_name"]: r["distinct"] for r in cat.select("column_name", "distinct").collect()}
     specs = CH.recommend_charts(types, distinct, df.columns)
-    counts.unpersist()
     cat.unpersist()
     return spark.createDataFrame(specs, "position int, chart_type string, x string, y string, size string")
 
