@@ -159,7 +159,7 @@ def isolation_forest(
     scored = rows.mapInPandas(score, f"_id {rows.schema['_id'].dataType.simpleString()}, anomaly_score double")
     from tablescope.functions.staging import stage
 
-    scored = stage(scored, "scores")
+    scored = stage(scored, "scores", sampled=False)
     cut = exact_quantiles(scored, ["anomaly_score"], [contamination]).select("value").first()["value"]
     return scored.select(F.col("_id").alias(id_col), "anomaly_score", (F.col("anomaly_score") < F.lit(cut)).alias("is_anomaly"))
 

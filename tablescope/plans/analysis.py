@@ -2,20 +2,23 @@
 
 Types and quality come from the raw rows; the rows are then cleaned and the cleaned table
 is written to the output folder and read back, so every later section reads the written
-copy instead of recomputing the cleaning. Each section is written as its own dataset,
-partitioned by dataset name (rewriting a name replaces only its partition), and the
-report index is written last, marking the report complete.
+copy instead of recomputing the cleaning. Figures that several sections show are computed
+once. Each section is written as its own dataset, partitioned by dataset name (rewriting a
+name replaces only its partition), and the report index is written last, marking the
+report complete.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions.columns import is_numeric
+from tablescope.functions.staging import stage
 from tablescope.operators import anomaly as AN
 from tablescope.operators import charts as CH
 from tablescope.operators import cleaning as CL
@@ -25,7 +28,7 @@ from tablescope.operators import kpi as K
 from tablescope.operators import outliers as OU
 from tablescope.operators import profile as PR
 from tablescope.operators import quality as QL
-from tablescope.operators.catalog import collect_types, measure_columns, typed_catalog, value_counts
+from tablescope.operators.catalog import collect_types, measure_columns, typed_catalog
 from tablescope.operators.schema import infer_semantic_types
 from tablescope.sources.writers import write_section
 
@@ -44,10 +47,11 @@ def build_analysis(df: DataFrame, order_by: Sequence[str], id_col: str, cleaned_
                    clean_data: bool = True, date_col: str | None = None) -> Analysis:
     """Every section of the analysis as a DataFrame (the cleaned table is written to ``cleaned_path``)."""
     spark = df.sparkSession
-    counts = value_counts(df).cache()
-    raw_cat = typed_catalog(df, counts).cache()
+    # Sections and findings share these small tables, so each is written once instead of computed for every section.
+    once = partial(stage, label="analysis", sampled=False)
+    raw_cat = once(typed_catalog(df))
     types = collect_types(raw_cat)
-    figures = QL.quality_figures(df).cache()
+    figures = once(QL.quality_figures(df))
     sections: dict[str, DataFrame] = {
         "schema": infer_semantic_types(df, raw_cat),
         "quality": QL.health_score(df, figures),
@@ -66,20 +70,20 @@ def build_analysis(df: DataFrame, order_by: Sequence[str], id_col: str, cleaned_
     dates = [c for c in df.columns if types.get(c) == "datetime"]
     growth_col = date_col or (dates[0] if dates else None)
 
-    clean_cat = typed_catalog(cleaned).drop("semantic_type").join(
-        raw_cat.select("column_name", "semantic_type"), "column_name")
+    clean_cat = once(typed_catalog(cleaned).drop("semantic_type").join(
+        raw_cat.select("column_name", "semantic_type"), "column_name"))
     sections["profiles"] = PR.profile_columns(clean_cat)
-    describe = PR.describe_numeric(cleaned, measures)
-    shape = PR.distribution_shape(cleaned, measures)
+    describe = once(PR.describe_numeric(cleaned, measures))
+    shape = once(PR.distribution_shape(cleaned, measures))
     sections["statistics"] = describe
-    top = CR.top_correlations(CR.correlation_matrix(cleaned, measures))
+    top = once(CR.top_correlations(CR.correlation_matrix(cleaned, measures)))
     sections["correlations"] = top
-    iqr = OU.iqr_outliers(cleaned, measures)
+    iqr = once(OU.iqr_outliers(cleaned, measures))
     sections["outliers"] = iqr
     scores = AN.isolation_forest(cleaned, measures, id_col)
     sections["anomalies"] = AN.top_anomalies(scores, cleaned, measures, id_col, 20)
     growth = K.kpi_growth(cleaned, measures, growth_col, order_by) if growth_col else None
-    kpis = K.kpi_summary(cleaned, measures, growth)
+    kpis = once(K.kpi_summary(cleaned, measures, growth))
     sections["kpis"] = kpis
     distinct = {r["column_name"]: r["distinct"] for r in clean_cat.select("column_name", "distinct").collect()}
     specs = CH.recommend_charts(types, distinct, df.columns)
